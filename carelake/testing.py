@@ -30,8 +30,11 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     if hasattr(v, "isoformat") and not isinstance(v, str):
         try:
             return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
