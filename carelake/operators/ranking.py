@@ -3,7 +3,10 @@
 A window ordered over a whole table runs in a single task.  `global_rank`
 instead range-partitions the rows on the sort key, sorts each partition,
 numbers rows inside it and adds the row count of all earlier partitions
-(one small row per partition, broadcast).  `top_k` uses a bounded
+(one small row per partition, broadcast).  The partitioned rows are
+checkpointed to the session's shared checkpoint folder first: range bounds
+come from sampling, and a sample of shuffled input can differ between two
+evaluations, so sizes and row numbers must be read from one stored copy.  `top_k` uses a bounded
 take-ordered (each task keeps k rows) and ranks only those k rows.
 """
 
@@ -19,9 +22,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str,
                 num_partitions: int | None = None) -> DataFrame:
     """Add `rank_col` = 1, 2, 3 ... in `order` (which must be a total order), rows returned in rank order."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = (df.repartitionByRange(n, *order)
-            .sortWithinPartitions(*order)
-            .withColumn("_part", F.spark_partition_id())
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    base = (ordered.withColumn("_part", F.spark_partition_id())
             .withColumn("_local", F.monotonically_increasing_id()
                         - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
     sizes = base.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
