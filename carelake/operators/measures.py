@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 
 from carelake.functions import cents, from_cents, mean_from_cents
 
-_BASE = cents("BASE_ENCOUNTER_COST")
-_CLAIM = cents("TOTAL_CLAIM_COST")
-_COVER = cents("PAYER_COVERAGE")
-_BOTH = F.col("TOTAL_CLAIM_COST").isNotNull() & F.col("PAYER_COVERAGE").isNotNull()
-
 PARTIALS = ("_n", "_base_c", "_base_n", "_claim_c", "_claim_n", "_cover_c", "_cover_n",
             "_unc_c", "_pair_claim_c")
 
 
 def visit_partials() -> list[Column]:
     """Partial aggregates over silver visit rows."""
+    _BASE, _CLAIM, _COVER = cents("BASE_ENCOUNTER_COST"), cents("TOTAL_CLAIM_COST"), cents("PAYER_COVERAGE")
+    _BOTH = F.col("TOTAL_CLAIM_COST").isNotNull() & F.col("PAYER_COVERAGE").isNotNull()
     return [
         F.count(F.lit(1)).alias("_n"),
         F.sum(_BASE).alias("_base_c"), F.count(_BASE).alias("_base_n"),
@@ -44,13 +41,32 @@ def merge_partials() -> list[Column]:
     return [F.sum(c).alias(c) for c in PARTIALS]
 
 
-ENCOUNTER_COUNT = F.col("_n").alias("ENCOUNTER_COUNT")
-AVG_BASE_COST = mean_from_cents("_base_c", "_base_n").alias("AVG_BASE_COST")
-AVG_TOTAL_CLAIM_COST = mean_from_cents("_claim_c", "_claim_n").alias("AVG_TOTAL_CLAIM_COST")
-TOTAL_CLAIM_COST = from_cents("_claim_c").alias("TOTAL_CLAIM_COST")
-TOTAL_PAYER_COVERAGE = from_cents("_cover_c").alias("TOTAL_PAYER_COVERAGE")
-TOTAL_UNCOVERED_COST = from_cents("_unc_c").alias("TOTAL_UNCOVERED_COST")
-# Covered fraction over rows with both amounts: (claim - uncovered) / claim.
-COVERAGE_RATIO = F.when(F.col("_pair_claim_c") != 0,
-                        (F.col("_pair_claim_c") - F.col("_unc_c")).cast("double")
-                        / F.col("_pair_claim_c").cast("double")).alias("COVERAGE_RATIO")
+def ENCOUNTER_COUNT() -> Column:
+    return F.col("_n").alias("ENCOUNTER_COUNT")
+
+
+def AVG_BASE_COST() -> Column:
+    return mean_from_cents("_base_c", "_base_n").alias("AVG_BASE_COST")
+
+
+def AVG_TOTAL_CLAIM_COST() -> Column:
+    return mean_from_cents("_claim_c", "_claim_n").alias("AVG_TOTAL_CLAIM_COST")
+
+
+def TOTAL_CLAIM_COST() -> Column:
+    return from_cents("_claim_c").alias("TOTAL_CLAIM_COST")
+
+
+def TOTAL_PAYER_COVERAGE() -> Column:
+    return from_cents("_cover_c").alias("TOTAL_PAYER_COVERAGE")
+
+
+def TOTAL_UNCOVERED_COST() -> Column:
+    return from_cents("_unc_c").alias("TOTAL_UNCOVERED_COST")
+
+
+def COVERAGE_RATIO() -> Column:
+    """Covered fraction over rows with both amounts: (claim - uncovered) / claim."""
+    return F.when(F.col("_pair_claim_c") != 0,
+                  (F.col("_pair_claim_c") - F.col("_unc_c")).cast("double")
+                  / F.col("_pair_claim_c").cast("double")).alias("COVERAGE_RATIO")

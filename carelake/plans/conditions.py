@@ -23,7 +23,8 @@ from carelake.plans.gold import (
     report_conditions,
 )
 
-CONDITION_NAME = F.col("DESCRIPTION").alias("CONDITION_NAME")
+def condition_name() -> Column:
+    return F.col("DESCRIPTION").alias("CONDITION_NAME")
 
 
 def condition_code() -> Column:
@@ -32,7 +33,7 @@ def condition_code() -> Column:
 
 def conditions_by_encounter_class(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
     """Diagnoses and distinct patients by condition, code and the class of the visit that recorded it."""
-    facts = (conditions.groupBy(CONDITION_NAME, condition_code(), id_key("ENCOUNTER").alias("_visit_key"),
+    facts = (conditions.groupBy(condition_name(), condition_code(), id_key("ENCOUNTER").alias("_visit_key"),
                                 id_key("PATIENT").alias("_patient_key"))
              .agg(F.count(F.lit(1)).alias("_n")))
     visits = encounters.select(id_key("Id").alias("_visit_key"), "ENCOUNTERCLASS")
@@ -45,7 +46,7 @@ def condition_prevalence_by_state(conditions: DataFrame, patients: DataFrame) ->
     """Share of each state's patients who ever had each condition."""
     people = patients.select(id_key("Id").alias("_patient_key"), "STATE")
     state_sizes = people.groupBy("STATE").agg(F.count_distinct("_patient_key").alias("STATE_PATIENTS"))
-    had = conditions.select(id_key("PATIENT").alias("_patient_key"), CONDITION_NAME, condition_code()).distinct()
+    had = conditions.select(id_key("PATIENT").alias("_patient_key"), condition_name(), condition_code()).distinct()
     located = had.join(people, "_patient_key", "inner")
     counts = (located.groupBy("STATE", "CONDITION_NAME", "CODE")
               .agg(F.count_distinct("_patient_key").alias("PATIENTS_WITH_CONDITION")))
@@ -68,7 +69,7 @@ def active_conditions_per_patient(conditions: DataFrame) -> DataFrame:
 
 def condition_onsets_by_month(conditions: DataFrame) -> DataFrame:
     """New diagnoses and distinct newly diagnosed patients per month and condition."""
-    return (conditions.groupBy(month_label(F.col("START")).alias("ONSET_MONTH"), CONDITION_NAME, condition_code())
+    return (conditions.groupBy(month_label(F.col("START")).alias("ONSET_MONTH"), condition_name(), condition_code())
             .agg(F.count(F.lit(1)).alias("NEW_DIAGNOSES"), F.count_distinct(id_key("PATIENT")).alias("NEW_PATIENTS")))
 
 
@@ -76,7 +77,7 @@ def resolved_condition_duration(conditions: DataFrame) -> DataFrame:
     """Duration in days of conditions with both dates, per condition."""
     days = F.datediff(F.col("STOP"), F.col("START"))
     return (conditions.filter(F.col("START").isNotNull() & F.col("STOP").isNotNull())
-            .groupBy(CONDITION_NAME, condition_code())
+            .groupBy(condition_name(), condition_code())
             .agg(F.count(F.lit(1)).alias("RESOLVED_COUNT"), F.avg(days).alias("AVG_DAYS"),
                  F.min(days).alias("MIN_DAYS"), F.max(days).alias("MAX_DAYS")))
 
@@ -84,7 +85,7 @@ def resolved_condition_duration(conditions: DataFrame) -> DataFrame:
 def condition_patient_counts(conditions: DataFrame) -> DataFrame:
     """Per condition and code: active and resolved diagnoses and distinct patients."""
     active = F.col("STOP").isNull()
-    per_patient = (conditions.groupBy(CONDITION_NAME, condition_code(), id_key("PATIENT").alias("_patient_key"))
+    per_patient = (conditions.groupBy(condition_name(), condition_code(), id_key("PATIENT").alias("_patient_key"))
                    .agg(F.count(F.when(active, 1)).alias("_na"), F.count(F.when(~active, 1)).alias("_nr")))
     return per_patient.groupBy("CONDITION_NAME", "CODE").agg(
         F.sum("_na").alias("ACTIVE_DIAGNOSES"), F.sum("_nr").alias("RESOLVED_DIAGNOSES"),

@@ -40,8 +40,8 @@ def costs_by_patient_demographics(encounters: DataFrame, patients: DataFrame) ->
     return (paired.groupBy("GENDER", age_band(F.col("_year") - F.col("_birth_year")).alias("AGE_AT_VISIT"),
                            "STATE")
             .agg(*M.merge_partials())
-            .select("GENDER", "AGE_AT_VISIT", "STATE", M.ENCOUNTER_COUNT, M.TOTAL_CLAIM_COST,
-                    M.TOTAL_UNCOVERED_COST))
+            .select("GENDER", "AGE_AT_VISIT", "STATE", M.ENCOUNTER_COUNT(), M.TOTAL_CLAIM_COST(),
+                    M.TOTAL_UNCOVERED_COST()))
 
 
 def payer_cost_summary(encounters: DataFrame, payers: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def payer_cost_summary(encounters: DataFrame, payers: DataFrame) -> DataFrame:
                                    with_organization=False)
     return (paired.groupBy("PAYER_NAME")
             .agg(*M.merge_partials(), F.count_distinct("_patient_key").alias("DISTINCT_PATIENTS"))
-            .select("PAYER_NAME", M.ENCOUNTER_COUNT, "DISTINCT_PATIENTS", M.TOTAL_CLAIM_COST,
-                    M.TOTAL_PAYER_COVERAGE, M.TOTAL_UNCOVERED_COST, M.COVERAGE_RATIO))
+            .select("PAYER_NAME", M.ENCOUNTER_COUNT(), "DISTINCT_PATIENTS", M.TOTAL_CLAIM_COST(),
+                    M.TOTAL_PAYER_COVERAGE(), M.TOTAL_UNCOVERED_COST(), M.COVERAGE_RATIO()))
 
 
 def facility_cost_summary(encounters: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def facility_cost_summary(encounters: DataFrame, organizations: DataFrame) -> Da
                                    with_payer=False)
     return (paired.groupBy("ORGANIZATION_NAME", "ORGANIZATION_STATE")
             .agg(*M.merge_partials(), F.count_distinct("_patient_key").alias("DISTINCT_PATIENTS"))
-            .select("ORGANIZATION_NAME", "ORGANIZATION_STATE", M.ENCOUNTER_COUNT, "DISTINCT_PATIENTS",
-                    M.TOTAL_CLAIM_COST, M.TOTAL_UNCOVERED_COST))
+            .select("ORGANIZATION_NAME", "ORGANIZATION_STATE", M.ENCOUNTER_COUNT(), "DISTINCT_PATIENTS",
+                    M.TOTAL_CLAIM_COST(), M.TOTAL_UNCOVERED_COST()))
 
 
 def ownership_cost_summary(encounters: DataFrame, payers: DataFrame) -> DataFrame:
@@ -69,22 +69,22 @@ def ownership_cost_summary(encounters: DataFrame, payers: DataFrame) -> DataFram
     paired = paired_visit_partials(encounters, payers, None, [F.year("START").alias("ENCOUNTER_YEAR")],
                                    with_organization=False)
     return (paired.groupBy("OWNERSHIP", "ENCOUNTER_YEAR").agg(*M.merge_partials())
-            .select("OWNERSHIP", F.col("ENCOUNTER_YEAR").cast("int"), M.ENCOUNTER_COUNT, M.TOTAL_CLAIM_COST,
-                    M.TOTAL_PAYER_COVERAGE, M.TOTAL_UNCOVERED_COST))
+            .select("OWNERSHIP", F.col("ENCOUNTER_YEAR").cast("int"), M.ENCOUNTER_COUNT(), M.TOTAL_CLAIM_COST(),
+                    M.TOTAL_PAYER_COVERAGE(), M.TOTAL_UNCOVERED_COST()))
 
 
 def monthly_cost_trend(encounters: DataFrame) -> DataFrame:
     """Visits and billed, covered and uncovered cost per month of START."""
     return (encounters.groupBy(month_label(F.col("START")).alias("ENCOUNTER_MONTH")).agg(*M.visit_partials())
-            .select("ENCOUNTER_MONTH", M.ENCOUNTER_COUNT, M.TOTAL_CLAIM_COST, M.TOTAL_PAYER_COVERAGE,
-                    M.TOTAL_UNCOVERED_COST))
+            .select("ENCOUNTER_MONTH", M.ENCOUNTER_COUNT(), M.TOTAL_CLAIM_COST(), M.TOTAL_PAYER_COVERAGE(),
+                    M.TOTAL_UNCOVERED_COST()))
 
 
 def costs_by_visit_description(encounters: DataFrame) -> DataFrame:
     """Visits and costs per visit type (class and description)."""
     return (encounters.groupBy("ENCOUNTERCLASS", "DESCRIPTION").agg(*M.visit_partials())
-            .select("ENCOUNTERCLASS", "DESCRIPTION", M.ENCOUNTER_COUNT, M.AVG_TOTAL_CLAIM_COST,
-                    M.TOTAL_CLAIM_COST, M.TOTAL_UNCOVERED_COST))
+            .select("ENCOUNTERCLASS", "DESCRIPTION", M.ENCOUNTER_COUNT(), M.AVG_TOTAL_CLAIM_COST(),
+                    M.TOTAL_CLAIM_COST(), M.TOTAL_UNCOVERED_COST()))
 
 
 def patient_cost_totals(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def patient_cost_totals(encounters: DataFrame, patients: DataFrame) -> DataFrame
               .agg(*M.visit_partials(), F.min("START").alias("FIRST_VISIT"), F.max("START").alias("LAST_VISIT")))
     known = patients.select(id_key("Id").alias("PATIENT_KEY")).distinct().withColumn("_known", F.lit(True))
     return (totals.join(known, "PATIENT_KEY", "left")
-            .select("PATIENT_KEY", M.ENCOUNTER_COUNT, "FIRST_VISIT", "LAST_VISIT", M.TOTAL_CLAIM_COST,
-                    M.TOTAL_UNCOVERED_COST, F.coalesce("_known", F.lit(False)).alias("KNOWN_PATIENT")))
+            .select("PATIENT_KEY", M.ENCOUNTER_COUNT(), "FIRST_VISIT", "LAST_VISIT", M.TOTAL_CLAIM_COST(),
+                    M.TOTAL_UNCOVERED_COST(), F.coalesce("_known", F.lit(False)).alias("KNOWN_PATIENT")))
 
 
 def top_patients_by_uncovered_cost(encounters: DataFrame, patients: DataFrame, k: int = 100) -> DataFrame:
@@ -103,19 +103,20 @@ def top_patients_by_uncovered_cost(encounters: DataFrame, patients: DataFrame, k
     return top_k(patient_cost_totals(encounters, patients), order, k, "PATIENT_RANK")
 
 
-UNCOVERED_ORDER = [F.col("TOTAL_UNCOVERED_COST").desc_nulls_last()] + [F.col(c).asc_nulls_first()
-                                                                      for c in COST_KEYS]
+def uncovered_order() -> list:
+    """TOTAL_UNCOVERED_COST descending (NULL last), then the group columns ascending (NULL first)."""
+    return [F.col("TOTAL_UNCOVERED_COST").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in COST_KEYS]
 
 
 def costs_by_uncovered(encounters: DataFrame, payers: DataFrame, organizations: DataFrame) -> DataFrame:
     """The cost report ranked by uncovered cost, largest first (rank order, distributed ranking)."""
-    return global_rank(report_costs(encounters, payers, organizations), UNCOVERED_ORDER, "UNCOVERED_RANK")
+    return global_rank(report_costs(encounters, payers, organizations), uncovered_order(), "UNCOVERED_RANK")
 
 
 def top_uncovered_cost_groups(encounters: DataFrame, payers: DataFrame, organizations: DataFrame,
                               k: int = 10) -> DataFrame:
     """The k cost-report groups with the largest uncovered cost."""
-    return top_k(report_costs(encounters, payers, organizations), UNCOVERED_ORDER, k, "UNCOVERED_RANK")
+    return top_k(report_costs(encounters, payers, organizations), uncovered_order(), k, "UNCOVERED_RANK")
 
 
 def encounter_duration_by_class(encounters: DataFrame) -> DataFrame:

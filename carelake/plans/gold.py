@@ -92,8 +92,8 @@ def report_costs(encounters: DataFrame, payers: DataFrame, organizations: DataFr
         encounters, payers, organizations,
         [F.col("ENCOUNTERCLASS"), month_label(F.col("START")).alias("ENCOUNTER_MONTH")])
     return (paired.groupBy(*COST_KEYS).agg(*M.merge_partials())
-            .select(*COST_KEYS, M.ENCOUNTER_COUNT, M.AVG_BASE_COST, M.AVG_TOTAL_CLAIM_COST,
-                    M.TOTAL_CLAIM_COST, M.TOTAL_PAYER_COVERAGE, M.TOTAL_UNCOVERED_COST))
+            .select(*COST_KEYS, M.ENCOUNTER_COUNT(), M.AVG_BASE_COST(), M.AVG_TOTAL_CLAIM_COST(),
+                    M.TOTAL_CLAIM_COST(), M.TOTAL_PAYER_COVERAGE(), M.TOTAL_UNCOVERED_COST()))
 
 
 def run_report_costs(spark: SparkSession, tables_dir: str) -> DataFrame:

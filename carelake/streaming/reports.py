@@ -77,8 +77,8 @@ def costs_report_from_changes(spark: SparkSession, changes_dir: str, payers: Dat
     org_dim = organizations.select(id_key("Id").alias("_org_key"), F.col("NAME").alias("ORGANIZATION_NAME"))
     paired = attach_dimension(attach_dimension(partials, payer_dim, "_payer_key"), org_dim, "_org_key")
     return (paired.groupBy(*COST_KEYS).agg(*M.merge_partials())
-            .select(*COST_KEYS, M.ENCOUNTER_COUNT, M.AVG_BASE_COST, M.AVG_TOTAL_CLAIM_COST, M.TOTAL_CLAIM_COST,
-                    M.TOTAL_PAYER_COVERAGE, M.TOTAL_UNCOVERED_COST))
+            .select(*COST_KEYS, M.ENCOUNTER_COUNT(), M.AVG_BASE_COST(), M.AVG_TOTAL_CLAIM_COST(), M.TOTAL_CLAIM_COST(),
+                    M.TOTAL_PAYER_COVERAGE(), M.TOTAL_UNCOVERED_COST()))
 
 
 # ---------------------------------------------------------------------------- conditions

@@ -37,5 +37,18 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def tables():
+    """Folder of a named dataset under TEST_DATA_DIR ('sf0.001', 'sf0.01', 'sf0.1' or 'odd')."""
+    return lambda name: os.path.join(data_root(), name)
+
+
+@pytest.fixture()
+def scratch(spark):
+    """A fresh folder under the session's checkpoint folder."""
+    import uuid
+
+    return f"{spark.sparkContext.getCheckpointDir()}/t-{uuid.uuid4().hex[:10]}"
