@@ -35,7 +35,9 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_bronze_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), BRONZE[name])
+    """A bronze table stored as Parquet, read with its declared schema (no footer inference)."""
+    spec = BRONZE[name]
+    return spark.read.schema(spec.schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_bronze(spark: SparkSession, tables_dir: str) -> Layer:
@@ -45,5 +47,4 @@ def read_bronze(spark: SparkSession, tables_dir: str) -> Layer:
 
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of delivered CSV files: (line_id, file_name, line_no, line)."""
-    return (spark.read.parquet(f"{tables_dir.rstrip('/')}/export_lines.parquet")
-            .select("line_id", "file_name", "line_no", "line"))
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/export_lines.parquet")
