@@ -46,22 +46,29 @@ def delivery_of(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"^(.*)/[^/]*\z", 1)
 
 
-def _typed(raw: Column, kind: str) -> Column:
-    """Converted value of a field already known to be valid (or empty -> NULL)."""
+def _lit(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_PATTERNS = {"date": DATE_PATTERN, "timestamp": TIMESTAMP_PATTERN, "double": DOUBLE_PATTERN, "int": INT_PATTERN}
+
+
+def _typed_sql(field: str, kind: str) -> str:
+    """SQL of a field's converted value (NULL when empty or unconvertible)."""
     if kind == "string":
-        return raw
+        return field
     if kind == "timestamp":
-        return F.regexp_replace(raw, r"Z\z", "").try_cast("timestamp_ntz")
-    return raw.try_cast({"date": "date", "double": "double", "int": "int"}[kind])
+        return f"try_cast(regexp_replace({field}, {_lit(r'Z\z')}, '') AS timestamp_ntz)"
+    return f"try_cast({field} AS {kind})"
 
 
-def _field_fails(raw: Column, value: Column, kind: str, width: int | None) -> Column:
-    """True when a non-empty field breaks its column's rule."""
+def _fails_sql(field: str, value: str, kind: str, width: int | None) -> str:
+    """SQL that is true when a non-empty field breaks its column's rule."""
     if kind == "string":
-        return F.char_length(raw) > F.lit(width)
-    pattern = {"date": DATE_PATTERN, "timestamp": TIMESTAMP_PATTERN,
-               "double": DOUBLE_PATTERN, "int": INT_PATTERN}[kind]
-    return raw.isNotNull() & (~raw.rlike(pattern) | value.isNull())
+        return f"coalesce(char_length({field}) > {width}, false)"
+    return (f"coalesce({field} IS NOT NULL AND (NOT ({field} RLIKE {_lit(_PATTERNS[kind])}) "
+            f"OR {value} IS NULL), false)")
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -69,46 +76,39 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     Output: file_name, line_no, line (without trailing CR), is_header, reason and
     column_name (NULL when accepted or a header), is_accepted, then the typed
-    columns (NULL unless the line is accepted).  Built as three narrow projections (split
-    fields, per-field checks, verdict) so each stays small enough for
-    generated code.
+    columns (NULL unless the line is accepted).  Built as narrow projections
+    (split fields, convert, check, verdict) so each stays small enough for
+    generated code; the expressions are generated from the table spec.
     """
-    n = len(spec.columns)
-    names = [f"_f{i}" for i in range(n)]
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    split = (lines.select("file_name", "line_no", text.alias("line"))
-             .withColumn("_parts", F.split(F.col("line"), ",", -1)))
-    fields = split.select(
-        "file_name", "line_no", "line", (F.col("line_no") == 1).alias("is_header"),
-        (F.size("_parts") == n).alias("_count_ok"),
-        *[F.nullif(F.try_element_at(F.col("_parts"), F.lit(i + 1)), F.lit("")).alias(f)
-          for i, f in enumerate(names)])
-    typed = fields.select(
-        "file_name", "line_no", "line", "is_header", "_count_ok", *names,
-        *[_typed(F.col(f), c.kind).alias(f"_v{i}") for i, (f, c) in enumerate(zip(names, spec.columns))])
-    checked = typed.select(
-        "file_name", "line_no", "line", "is_header", "_count_ok",
-        *[f"_v{i}" for i in range(n)],
-        *[F.coalesce(_field_fails(F.col(f), F.col(f"_v{i}"), c.kind, c.width), F.lit(False))
-          .alias(f"_x{i}") for i, (f, c) in enumerate(zip(names, spec.columns))])
-    column_name = F.coalesce(*[F.when(F.col(f"_x{i}"), F.lit(c.name)) for i, c in enumerate(spec.columns)])
-    reason = F.coalesce(*[F.when(F.col(f"_x{i}"), F.lit("too_long" if c.kind == "string" else "bad_value"))
-                          for i, c in enumerate(spec.columns)])
-    judged = checked.select(
+    cols = spec.columns
+    n = len(cols)
+    split = lines.selectExpr(
+        "file_name", "line_no", f"regexp_replace(line, {_lit(r'\r\z')}, '') AS line").selectExpr(
+        "file_name", "line_no", "line", "line_no = 1 AS is_header", "split(line, ',', -1) AS _parts")
+    fields = split.selectExpr(
+        "file_name", "line_no", "line", "is_header", f"size(_parts) = {n} AS _count_ok",
+        *[f"nullif(try_element_at(_parts, {i + 1}), '') AS _f{i}" for i in range(n)])
+    typed = fields.selectExpr(
+        "file_name", "line_no", "line", "is_header", "_count_ok", *[f"_f{i}" for i in range(n)],
+        *[f"{_typed_sql(f'_f{i}', c.kind)} AS _v{i}" for i, c in enumerate(cols)])
+    checked = typed.selectExpr(
+        "file_name", "line_no", "line", "is_header", "_count_ok", *[f"_v{i}" for i in range(n)],
+        *[f"{_fails_sql(f'_f{i}', f'_v{i}', c.kind, c.width)} AS _x{i}" for i, c in enumerate(cols)])
+    first_column = "CASE " + " ".join(f"WHEN _x{i} THEN {_lit(c.name)}" for i, c in enumerate(cols)) + " END"
+    first_reason = "CASE " + " ".join(
+        f"WHEN _x{i} THEN {_lit('too_long' if c.kind == 'string' else 'bad_value')}" for i, c in enumerate(cols)) \
+        + " END"
+    # Kept small on purpose: filters on is_accepted are pushed below these projections.
+    accepted = "(NOT is_header AND _count_ok AND NOT (" + " OR ".join(f"_x{i}" for i in range(n)) + "))"
+    judged = checked.selectExpr(
         "*",
-        F.when(F.col("is_header"), None).when(~F.col("_count_ok"), F.lit("field_count"))
-        .otherwise(reason).alias("reason"),
-        F.when(F.col("is_header") | ~F.col("_count_ok"), None).otherwise(column_name).alias("column_name"))
-    any_fail = F.lit(False)
-    for i in range(n):
-        any_fail = any_fail | F.col(f"_x{i}")
-    # Kept small on purpose: filters on `is_accepted` are pushed below the projections.
-    accepted = ~F.col("is_header") & F.col("_count_ok") & ~any_fail
-    return judged.select(
-        "file_name", "line_no", "line", "is_header", "reason", "column_name",
-        accepted.alias("is_accepted"),
-        *[F.when(accepted, F.col(f"_v{i}")).cast(c.spark_type).alias(c.name)
-          for i, c in enumerate(spec.columns)])
+        f"CASE WHEN is_header THEN NULL WHEN NOT _count_ok THEN 'field_count' ELSE {first_reason} END AS reason",
+        f"CASE WHEN is_header OR NOT _count_ok THEN NULL ELSE {first_column} END AS column_name",
+        f"{accepted} AS is_accepted")
+    return judged.selectExpr(
+        "file_name", "line_no", "line", "is_header", "reason", "column_name", "is_accepted",
+        *[f"CAST(CASE WHEN is_accepted THEN _v{i} END AS {c.spark_type.simpleString()}) AS `{c.name}`"
+          for i, c in enumerate(cols)])
 
 
 def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
