@@ -85,19 +85,22 @@ def _write_audit(wh: Warehouse, rows: list[tuple]) -> None:
 # ---------------------------------------------------------------------------- bronze
 
 def _stage_file(wh: Warehouse, lines: DataFrame, kind: str, run_id: str) -> tuple[str, dict]:
-    """Parse one kind of file into a verdict-partitioned staging folder; return it and its counts."""
+    """Parse one kind of file into a verdict-partitioned staging folder; return it and its counts.
+
+    The counts are observed while the staging folder is written, so no second pass is needed.
+    """
     spec = BRONZE[kind]
     parsed = parse_lines(lines, spec)
     verdict = (F.when(F.col("is_header"), "header").when(F.col("is_accepted"), "accepted")
                .otherwise("rejected"))
+    seen = Observation(f"stage_{kind}_{run_id}")
     path = wh.staging_path(run_id, f"bronze/{kind}")
-    (parsed.select("file_name", "line_no",
-                   F.when(~F.col("is_accepted"), F.col("line")).alias("line"),
-                   "reason", "column_name", *spec.names, verdict.alias("verdict"))
+    staged = parsed.select("file_name", "line_no", F.when(~F.col("is_accepted"), F.col("line")).alias("line"),
+                           "reason", "column_name", *spec.names, verdict.alias("verdict"))
+    (staged.observe(seen, *[F.count(F.when(F.col("verdict") == v, 1)).alias(v)
+                            for v in ("header", "accepted", "rejected")])
      .write.partitionBy("verdict").mode("errorifexists").parquet(path))
-    counts = {r["verdict"]: r["n"] for r in
-              read_staged(wh, path, kind).groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return path, counts
+    return path, {v: n for v, n in seen.get.items() if n}
 
 
 def read_staged(wh: Warehouse, path: str, kind: str) -> DataFrame:
