@@ -345,3 +345,15 @@ def bulk_load_bronze(wh: Warehouse, export_lines: DataFrame, *, run_id: str | No
 def _reject_rows_any(wh: Warehouse, staged: str, kind: str, run_id: str) -> DataFrame:
     return (read_staged(wh, staged, kind).filter(F.col("verdict") == "rejected")
             .select(F.lit(run_id).alias("run_id"), "file_name", "line_no", "line", "reason", "column_name"))
+
+
+# ---------------------------------------------------------------------------- quarantine
+
+def quarantine_export_rejects(wh: Warehouse, export_lines: DataFrame, *, run_id: str | None = None) -> DataFrame:
+    """Append every rejected delivered line (all five kinds) to the rejects table; return this run's rows."""
+    from carelake.sources.exports import export_rejects
+
+    run_id = run_id or new_run_id()
+    wh.append("ops", "export_rejects", export_rejects(export_lines).select(F.lit(run_id).alias("run_id"), "*"))
+    return (wh.read("ops", "export_rejects").filter(F.col("run_id") == run_id)
+            .select("file_name", "line_no", "line", "reason", "column_name"))

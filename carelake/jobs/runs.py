@@ -13,6 +13,7 @@ from carelake.jobs.loads import (
     deliveries,
     load_bronze,
     load_silver,
+    quarantine_export_rejects,
     refresh_report,
 )
 from carelake.jobs.storage import Warehouse, new_run_id
@@ -83,3 +84,9 @@ def run_bulk_load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file outcome of loading every delivered file into a new warehouse at once."""
     wh = Warehouse.fresh(spark, "bulk")
     return bulk_load_bronze(wh, read_export_lines(spark, tables_dir)).orderBy(F.col("file_name"))
+
+
+def run_quarantine_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected delivered lines written to a new warehouse's rejects table and read back."""
+    wh = Warehouse.fresh(spark, "rejects")
+    return quarantine_export_rejects(wh, read_export_lines(spark, tables_dir))

@@ -128,3 +128,13 @@ def test_bulk_load_leaves_out_failed_files(spark, wh):
 def test_load_silver_from_given_tables(spark, wh):
     bronze = {n: spark.createDataFrame([], BRONZE[n].schema) for n in TABLE_ORDER}
     assert statuses(load_silver(wh, bronze, loaded_at=LOADED_AT)) == dict.fromkeys(TABLE_ORDER, "loaded")
+
+
+def test_quarantine_appends_each_run(spark, wh):
+    from carelake.jobs.loads import quarantine_export_rejects
+
+    lines = export_lines(spark, delivery(bad_encounters=2))
+    first = quarantine_export_rejects(wh, lines)
+    assert [(r["reason"], r["column_name"]) for r in first.collect()] == [("field_count", None)] * 2
+    quarantine_export_rejects(wh, lines)
+    assert wh.read("ops", "export_rejects").count() == 4

@@ -35,17 +35,17 @@ def land(df, folder, parts, first, last, order_col=None):
 @pytest.mark.parametrize("parts", [1, 3])
 def test_ingest_equals_batch_reader(spark, tables, scratch, parts):
     lines = read_export_lines(spark, tables("sf0.01"))
-    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    landing, out, bad, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck"
     land(lines, landing, parts, 0, 1, "line_id")
-    start_encounter_ingest(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    start_encounter_ingest(spark, landing, out, bad, ck, max_files_per_trigger=1).awaitTermination()
     if parts > 1:
         land(lines, landing, parts, 1, parts, "line_id")
-        start_encounter_ingest(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+        start_encounter_ingest(spark, landing, out, bad, ck, max_files_per_trigger=1).awaitTermination()
         # A restart with nothing new must not repeat anything.
-        start_encounter_ingest(spark, landing, out, ck).awaitTermination()
+        start_encounter_ingest(spark, landing, out, bad, ck).awaitTermination()
     assert_same_rows(ingested_rows(spark, out), read_export(lines, "encounters").toPandas())
     rejects = export_rejects(lines).filter(F.col("file_name").endswith("/encounters.csv"))
-    assert_same_rows(quarantined_lines(spark, out), rejects.toPandas())
+    assert_same_rows(quarantined_lines(spark, bad), rejects.toPandas())
 
 
 def test_costs_stream_equals_batch_report(spark, tables, scratch):
