@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions import id_key, month_label
+from carelake.functions import age_band, id_key, month_label
 from carelake.operators.cleaning import SILVER_TABLES_SQL
 from carelake.operators.dimensions import attach_dimension
 from carelake.operators.ranking import top_k
@@ -107,24 +107,22 @@ def approx_unique_patients_by_condition(conditions: DataFrame, patients: DataFra
 
     Estimates are clamped to [1, DIAGNOSIS_COUNT]; groups whose estimate is below
     `exact_below` are recounted exactly (small groups are where a sketch's
-    collisions matter, and recounting them touches few rows).
+    register collisions matter, and recounting them touches few rows).  The
+    paired diagnosis rows and the per-group estimates are checkpointed once,
+    so neither is recomputed by the recount.
     """
-    paired = paired_condition_counts(conditions, patients)
-    keys = [F.col("CONDITION_NAME"), F.col("CODE"), F.col("GENDER"),
-            F.when(F.col("_start_year") - F.col("_birth_year") < 18, "Under 18")
-            .when(F.col("_start_year") - F.col("_birth_year") < 35, "18-34")
-            .when(F.col("_start_year") - F.col("_birth_year") < 55, "35-54")
-            .when(F.col("_start_year") - F.col("_birth_year") < 75, "55-74").otherwise("75+")
-            .alias("AGE_AT_DIAGNOSIS"), F.col("CONDITION_STATUS")]
-    grouped = paired.select(*keys, "_n", "_patient_key")
-    estimate = grouped.groupBy(*CONDITION_KEYS).agg(
-        F.sum("_n").alias("DIAGNOSIS_COUNT"), F.approx_count_distinct("_patient_key", rsd).alias("_est"))
-    small = estimate.filter(F.col("_est") < exact_below).select(*CONDITION_KEYS)
-    null_safe = [grouped[c].eqNullSafe(small[c]) for c in CONDITION_KEYS]
-    cond = null_safe[0]
-    for c in null_safe[1:]:
-        cond = cond & c
-    exact = (grouped.join(small, cond, "left_semi").groupBy(*CONDITION_KEYS)
+    years = F.col("_start_year") - F.col("_birth_year")
+    grouped = (paired_condition_counts(conditions, patients)
+               .select("CONDITION_NAME", "CODE", "GENDER", age_band(years).alias("AGE_AT_DIAGNOSIS"),
+                       "CONDITION_STATUS", "_n", "_patient_key")
+               .checkpoint(eager=True))
+    estimate = (grouped.groupBy(*CONDITION_KEYS)
+                .agg(F.sum("_n").alias("DIAGNOSIS_COUNT"), F.approx_count_distinct("_patient_key", rsd).alias("_est"))
+                .withColumn("_small", F.col("_est") < exact_below)
+                .checkpoint(eager=True))
+    small = estimate.filter("_small").select(*CONDITION_KEYS)
+    same_group = [grouped[c].eqNullSafe(small[c]) for c in CONDITION_KEYS]
+    exact = (grouped.join(small, same_group, "left_semi").groupBy(*CONDITION_KEYS)
              .agg(F.count_distinct("_patient_key").alias("_exact")))
     both = estimate.join(exact, [estimate[c].eqNullSafe(exact[c]) for c in CONDITION_KEYS], "left") \
         .select(*[estimate[c] for c in CONDITION_KEYS], "DIAGNOSIS_COUNT", "_est", "_exact")
