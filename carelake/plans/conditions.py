@@ -18,7 +18,6 @@ from carelake.operators.ranking import top_k
 from carelake.plans.common import silver_from
 from carelake.plans.gold import (
     CONDITION_KEYS,
-    PAIRED_CONDITIONS_SQL,
     paired_condition_counts,
     report_conditions,
 )

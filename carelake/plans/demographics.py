@@ -13,14 +13,14 @@ from carelake.functions.money import cents, mean_from_cents
 from carelake.operators.cleaning import SILVER_TABLES_SQL
 from carelake.operators.ranking import top_k
 from carelake.plans.common import REPORTING_DATE, silver_from
-from carelake.plans.gold import DEMOGRAPHIC_KEYS, REPORT_DEMOGRAPHICS_SQL, _as_of, report_demographics
+from carelake.plans.gold import DEMOGRAPHIC_KEYS, REPORT_DEMOGRAPHICS_SQL, as_of_date, report_demographics
 
 FOLDED_KEYS = ["GENDER", "RACE", "ETHNICITY", "MARITAL_STATUS", "STATE"]
 
 
 def living_patient_demographics(patients: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """The demographics report over patients alive at as_of (no death date, or a later one)."""
-    alive = patients.filter(F.col("DEATHDATE").isNull() | (F.col("DEATHDATE") > _as_of(as_of)))
+    alive = patients.filter(F.col("DEATHDATE").isNull() | (F.col("DEATHDATE") > as_of_date(as_of)))
     return report_demographics(alive, as_of)
 
 
@@ -28,7 +28,7 @@ def demographics_case_folded(patients: DataFrame, as_of: dt.date | None = None)
     """The demographics report with text groups compared ignoring case; each label shown is the
     smallest (by code point) spelling in its group."""
     income = cents("INCOME")
-    age = age_band(calendar_years(_as_of(as_of), F.col("BIRTHDATE"))).alias("AGE_GROUP")
+    age = age_band(calendar_years(as_of_date(as_of), F.col("BIRTHDATE"))).alias("AGE_GROUP")
     grouped = patients.groupBy(*[F.lower(c).alias(f"_k_{c}") for c in FOLDED_KEYS], age).agg(
         *[F.min(c).alias(c) for c in FOLDED_KEYS],
         F.count(F.lit(1)).alias("PATIENT_COUNT"), F.sum(income).alias("_c"), F.count(income).alias("_n"))
@@ -50,7 +50,7 @@ def largest_patient_segments(patients: DataFrame, as_of: dt.date | None = None,
 def patient_expense_coverage_by_segment(patients: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Average lifetime healthcare expenses and coverage by gender, age band and state."""
     exp, cov = cents("HEALTHCARE_EXPENSES"), cents("HEALTHCARE_COVERAGE")
-    age = age_band(calendar_years(_as_of(as_of), F.col("BIRTHDATE"))).alias("AGE_GROUP")
+    age = age_band(calendar_years(as_of_date(as_of), F.col("BIRTHDATE"))).alias("AGE_GROUP")
     return (patients.groupBy("GENDER", age, "STATE")
             .agg(F.count(F.lit(1)).alias("PATIENT_COUNT"), F.sum(exp).alias("_e"), F.count(exp).alias("_en"),
                  F.sum(cov).alias("_c"), F.count(cov).alias("_cn"))

@@ -25,7 +25,8 @@ COST_KEYS = ["ENCOUNTERCLASS", "ENCOUNTER_MONTH", "PAYER_NAME", "ORGANIZATION_NA
 CONDITION_KEYS = ["CONDITION_NAME", "CODE", "GENDER", "AGE_AT_DIAGNOSIS", "CONDITION_STATUS"]
 
 
-def _as_of(as_of: dt.date | None) -> Column:
+def as_of_date(as_of: dt.date | None) -> Column:
+    """The reporting date as a column: the given date, or today when None."""
     return F.current_date() if as_of is None else F.lit(as_of).cast("date")
 
 
@@ -44,7 +45,7 @@ def report_demographics(patients: DataFrame, as_of: dt.date | None = None) -> Da
     income = cents("INCOME")
     return (patients
             .groupBy("GENDER", "RACE", "ETHNICITY", "MARITAL_STATUS",
-                     age_band(calendar_years(_as_of(as_of), F.col("BIRTHDATE"))).alias("AGE_GROUP"),
+                     age_band(calendar_years(as_of_date(as_of), F.col("BIRTHDATE"))).alias("AGE_GROUP"),
                      "STATE")
             .agg(F.count(F.lit(1)).alias("PATIENT_COUNT"),
                  F.sum(income).alias("_income_c"), F.count(income).alias("_income_n"))

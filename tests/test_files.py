@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from carelake.sources.exports import export_rejects, read_export
 from carelake.sources.files import read_delivery_files
 from carelake.sources.tables import read_export_lines
