@@ -73,6 +73,17 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table('ops', 'export_rejects')} "
                        f"({REJECTS_SCHEMA}) USING parquet")
 
+    def recreate_table(self, layer: str, name: str) -> None:
+        """Drop a bronze or silver table if it exists and create it again, empty, with its declared schema.
+
+        Used when a table's definition changes; the dropped table's folders are left on storage.
+        """
+        spec = (BRONZE if layer == "bronze" else SILVER)[name]
+        full = self.table(layer, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        self.spark.sql(f"CREATE TABLE {full} ({spec.ddl()}) USING parquet "
+                       f"LOCATION '{self.version_path(layer, name, 'empty-' + new_run_id())}'")
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 

@@ -138,3 +138,11 @@ def test_quarantine_appends_each_run(spark, wh):
     assert [(r["reason"], r["column_name"]) for r in first.collect()] == [("field_count", None)] * 2
     quarantine_export_rejects(wh, lines)
     assert wh.read("ops", "export_rejects").count() == 4
+
+
+def test_recreate_table_empties_it(spark, wh):
+    refresh(wh, export_lines(spark, delivery()), "d1", loaded_at=LOADED_AT)
+    assert wh.read("silver", "encounters").count() == 3
+    wh.recreate_table("silver", "encounters")
+    assert wh.read("silver", "encounters").count() == 0
+    assert wh.read("silver", "encounters").columns[-1] == "dwh_create_date"
