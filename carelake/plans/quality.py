@@ -263,3 +263,11 @@ SILVER_WIDTH_CHECK_SQL = SILVER_TABLES_SQL + "\nSELECT * FROM (\n" + "\nUNION AL
     f"count(*) FILTER (WHERE length({c.name}) > {c.width}) AS VIOLATING_ROWS, "
     f"CAST(max(length({c.name})) AS INTEGER) AS MAX_LENGTH FROM silver_{t}"
     for t in TABLE_ORDER for c in SILVER[t].columns if c.kind == "string") + "\n) WHERE VIOLATING_ROWS > 0"
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c.name}' AS column_name, {i + 1} AS column_position, '{c.kind}' AS data_type, "
+    f"count(*) AS ROW_COUNT, count(*) - count(\"{c.name}\") AS NULL_COUNT, count(DISTINCT \"{c.name}\") AS DISTINCT_COUNT, "
+    + (f"CAST(min(length(\"{c.name}\")) AS INTEGER) AS MIN_LENGTH, CAST(max(length(\"{c.name}\")) AS INTEGER) AS MAX_LENGTH "
+       if c.kind == "string" else "CAST(NULL AS INTEGER) AS MIN_LENGTH, CAST(NULL AS INTEGER) AS MAX_LENGTH ")
+    + f"FROM {t}"
+    for t in TABLE_ORDER for i, c in enumerate(BRONZE[t].columns))

@@ -49,6 +49,7 @@ PAIRS = [
     (quality.run_code_value_report, quality.CODE_VALUE_REPORT_SQL),
     (quality.run_orphan_references, quality.ORPHAN_REFERENCES_SQL),
     (quality.run_silver_width_check, quality.SILVER_WIDTH_CHECK_SQL),
+    (quality.run_column_profile, quality.COLUMN_PROFILE_SQL),
     (exports.run_read_patients_export, exports.READ_PATIENTS_EXPORT_SQL),
     (exports.run_read_encounters_export, exports.READ_ENCOUNTERS_EXPORT_SQL),
     (exports.run_read_conditions_export, exports.READ_CONDITIONS_EXPORT_SQL),
