@@ -10,12 +10,19 @@ report is read from the change log by taking each key's latest totals,
 joining the small dimension tables and summing by name - so distinct
 patients stay exact across batches, and a replayed batch (same id, same
 totals) changes nothing.
+
+`compact_changes` bounds what a read scans on a long-running stream: it
+writes each key's latest totals up to the newest batch as a snapshot
+(`upto=N`); later reads combine the newest snapshot with batches after N
+only.  Each change-log file holds one batch, so Parquet statistics let the
+scan skip the older files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,8 +60,44 @@ def _source(spark: SparkSession, landing_dir: str, table: str, max_files_per_tri
 
 def _latest(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Each key's totals from the latest batch that changed it."""
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, "_batch"), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values + ["_batch"]])
+
+
+def _snapshot_dir(changes_dir: str) -> str:
+    return changes_dir.rstrip("/") + "_snapshots"
+
+
+def _current_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The change log, reduced to the newest snapshot plus the batches written after it."""
+    changes = spark.read.parquet(changes_dir)
+    try:
+        snapshots = spark.read.parquet(_snapshot_dir(changes_dir))
+    except AnalysisException:  # no snapshot written yet
+        return changes
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return changes
+    base = snapshots.filter(F.col("upto") == upto).drop("upto")
+    return base.unionByName(changes.filter(F.col("_batch") > upto))
+
+
+def compact_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str]) -> int | None:
+    """Write each key's latest totals as a snapshot up to the newest batch; return that batch id."""
+    latest = _latest(_current_changes(spark, changes_dir), keys, values)
+    upto = latest.agg(F.max("_batch")).first()[0]
+    if upto is not None:
+        (latest.withColumn("_batch", F.lit(upto).cast("long"))
+         .write.mode("errorifexists").parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}"))
+    return upto
+
+
+def compact_costs_changes(spark: SparkSession, changes_dir: str) -> int | None:
+    return compact_changes(spark, changes_dir, COST_STATE_KEYS, list(M.PARTIALS))
+
+
+def compact_conditions_changes(spark: SparkSession, changes_dir: str) -> int | None:
+    return compact_changes(spark, changes_dir, CONDITION_STATE_KEYS, ["_n"])
 
 
 # ---------------------------------------------------------------------------- costs
@@ -72,7 +115,7 @@ def start_costs_stream(spark: SparkSession, landing_dir: str, changes_dir: str,
 def costs_report_from_changes(spark: SparkSession, changes_dir: str, payers: DataFrame,
                               organizations: DataFrame) -> DataFrame:
     """The cost report over every row the stream has processed (silver payers and organizations)."""
-    partials = _latest(spark.read.parquet(changes_dir), COST_STATE_KEYS, list(M.PARTIALS))
+    partials = _latest(_current_changes(spark, changes_dir), COST_STATE_KEYS, list(M.PARTIALS))
     payer_dim = payers.select(id_key("Id").alias("_payer_key"), F.col("NAME").alias("PAYER_NAME"))
     org_dim = organizations.select(id_key("Id").alias("_org_key"), F.col("NAME").alias("ORGANIZATION_NAME"))
     paired = attach_dimension(attach_dimension(partials, payer_dim, "_payer_key"), org_dim, "_org_key")
@@ -96,7 +139,7 @@ def start_conditions_stream(spark: SparkSession, landing_dir: str, changes_dir:
 
 def conditions_report_from_changes(spark: SparkSession, changes_dir: str, patients: DataFrame) -> DataFrame:
     """The conditions report over every row the stream has processed, with exact distinct patients."""
-    counts = _latest(spark.read.parquet(changes_dir), CONDITION_STATE_KEYS, ["_n"])
+    counts = _latest(_current_changes(spark, changes_dir), CONDITION_STATE_KEYS, ["_n"])
     people = patients.select(id_key("Id").alias("_patient_key"), "GENDER", F.year("BIRTHDATE").alias("_birth_year"))
     paired = attach_dimension(counts, people, "_patient_key")
     return (paired.groupBy("CONDITION_NAME", "CODE", "GENDER",

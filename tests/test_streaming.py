@@ -11,6 +11,8 @@ from carelake.sources.exports import export_rejects, read_export
 from carelake.sources.tables import read_bronze, read_bronze_table, read_export_lines
 from carelake.streaming.ingest import ingested_rows, quarantined_lines, start_encounter_ingest
 from carelake.streaming.reports import (
+    compact_conditions_changes,
+    compact_costs_changes,
     conditions_report_from_changes,
     costs_report_from_changes,
     start_conditions_stream,
@@ -54,6 +56,7 @@ def test_costs_stream_equals_batch_report(spark, tables, scratch):
     landing, changes, ck = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ck"
     land(enc, landing, 3, 0, 2)
     start_costs_stream(spark, landing, changes, ck, loaded_at=LOADED_AT, max_files_per_trigger=1).awaitTermination()
+    assert compact_costs_changes(spark, changes) == 1  # later reads start from this snapshot
     land(enc, landing, 3, 2, 3)
     start_costs_stream(spark, landing, changes, ck, loaded_at=LOADED_AT).awaitTermination()
     silver = clean_all(read_bronze(spark, folder), LOADED_AT)
@@ -65,9 +68,13 @@ def test_conditions_stream_counts_patients_once(spark, tables, scratch):
     folder = tables("odd")
     cond = read_bronze_table(spark, folder, "conditions")
     landing, changes, ck = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ck"
-    land(cond, landing, 4, 0, 4)
+    land(cond, landing, 4, 0, 3)
     start_conditions_stream(spark, landing, changes, ck, loaded_at=LOADED_AT,
                             max_files_per_trigger=1).awaitTermination()
+    compact_conditions_changes(spark, changes)
+    land(cond, landing, 4, 3, 4)
+    start_conditions_stream(spark, landing, changes, ck, loaded_at=LOADED_AT).awaitTermination()
+    compact_conditions_changes(spark, changes)
     silver = clean_all(read_bronze(spark, folder), LOADED_AT)
     got = conditions_report_from_changes(spark, changes, silver.patients)
     assert_same_rows(got, report_conditions(silver.conditions, silver.patients).toPandas())
