@@ -25,25 +25,17 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
-
-
 @pytest.fixture(scope="session")
 def tables():
     """Folder of a named dataset under TEST_DATA_DIR ('sf0.001', 'sf0.01', 'sf0.1' or 'odd')."""
-    return lambda name: os.path.join(data_root(), name)
+
+    def folder(name: str) -> str:
+        path = os.path.join(data_root(), name)
+        if not os.path.isdir(path):
+            pytest.skip(f"dataset {name} is not under TEST_DATA_DIR")
+        return path
+
+    return folder
 
 
 @pytest.fixture()
