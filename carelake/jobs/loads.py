@@ -2,7 +2,8 @@
 
 load_bronze(delivery): for each file of a delivery, in table order, parse
 the lines (built-in expressions, all tasks), write the verdict of every line
-once to a staging folder partitioned by verdict, count from it, and - when
+once to a staging folder partitioned by verdict while an Observation counts
+the verdicts, and - when
 the file exists and has at most `max_rejects` rejected lines - point the
 bronze table at the accepted rows.  Rejected lines are appended to the
 rejects table either way, and one audit row per file is appended.  The first
@@ -24,7 +25,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carelake.jobs.storage import Warehouse, new_run_id
+from carelake.jobs.storage import AUDIT_SCHEMA, Warehouse, new_run_id
 from carelake.operators.cleaning import CLEANERS
 from carelake.schemas import BRONZE, SILVER, TABLE_ORDER
 from carelake.sources.exports import delivery_of, parse_lines
@@ -77,8 +78,6 @@ def _error_of(exc: Exception) -> tuple:
 
 
 def _write_audit(wh: Warehouse, rows: list[tuple]) -> None:
-    from carelake.jobs.storage import AUDIT_SCHEMA
-
     wh.append("ops", "load_audit", wh.spark.createDataFrame(rows, AUDIT_SCHEMA))
 
 
