@@ -32,9 +32,11 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str,
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     ranked = base.join(F.broadcast(offsets), "_part")
+    # Partition i holds ranks below those of partition i + 1 and the broadcast join keeps each
+    # partition's rows in place, so sorting inside partitions returns rank order with no shuffle.
     return (ranked.withColumn(rank_col, F.col("_offset") + F.col("_local") + 1)
             .drop("_part", "_local", "_offset")
-            .orderBy(rank_col))
+            .sortWithinPartitions(rank_col))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str) -> DataFrame:

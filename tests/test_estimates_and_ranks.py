@@ -55,7 +55,9 @@ def test_global_rank_matches_brute_force(spark):
     data = [(rng.choice([None, 1.0, 2.0, 2.0, 3.5]), rng.choice([None, "a", "b", "c", "d"]), i) for i in range(3000)]
     df = spark.createDataFrame(data, "v double, s string, i int")
     order = [F.col("v").desc_nulls_last(), F.col("s").asc_nulls_first(), F.col("i").asc()]
-    mine = {r["i"]: r["r"] for r in global_rank(df, order, "r", num_partitions=7).collect()}
+    ranked = global_rank(df, order, "r", num_partitions=7).collect()
+    assert [r["r"] for r in ranked] == list(range(1, len(data) + 1))  # returned in rank order
+    mine = {r["i"]: r["r"] for r in ranked}
     brute = {r["i"]: r["b"] for r in df.withColumn("b", F.row_number().over(Window.orderBy(*order))).collect()}
     assert mine == brute
     top = [r["i"] for r in top_k(df, order, 25, "r").collect()]
