@@ -12,10 +12,10 @@ from carelake.functions.codes import (
     id_key,
     sentence_case_or_na,
 )
-from carelake.functions.dates import age_band, calendar_years, month_label
+from carelake.functions.dates import age_band, calendar_years, month_label, wall_clock_minutes
 from carelake.functions.money import cents, from_cents, mean_from_cents
 
 __all__ = [
     "GENDER_CODES", "MARITAL_CODES", "NOT_AVAILABLE", "decode", "id_key", "sentence_case_or_na",
-    "age_band", "calendar_years", "month_label", "cents", "from_cents", "mean_from_cents",
+    "age_band", "calendar_years", "month_label", "wall_clock_minutes", "cents", "from_cents", "mean_from_cents",
 ]

@@ -27,5 +27,22 @@ def age_band(years: Column) -> Column:
 
 
 def month_label(ts: Column) -> Column:
-    """The month of a date or timestamp as 'yyyy-MM'; NULL stays NULL."""
-    return F.date_format(ts, "yyyy-MM")
+    """The month of a date or wall-clock timestamp as 'yyyy-MM'; NULL stays NULL.
+
+    Built from the calendar fields, so no session time zone is involved.
+    """
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(F.month(ts).cast("string"), 2, "0"))
+
+
+def wall_clock_minutes(start: Column, stop: Column) -> Column:
+    """stop - start in minutes (double) between two wall-clock timestamps, ignoring time zones.
+
+    Days between the calendar dates plus the difference of the times of day, so a span
+    across a daylight-saving change in the session's zone is not stretched or shrunk.
+    """
+    def seconds_of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts).cast("double")
+
+    days = F.datediff(F.to_date(stop), F.to_date(start)).cast("double")
+    return days * 1440.0 + (seconds_of_day(stop) - seconds_of_day(start)) / 60.0

@@ -22,10 +22,13 @@ ZIP_PLACEHOLDER = "00000"
 
 
 def load_time(loaded_at: dt.datetime | None) -> Column:
-    """The load timestamp as a wall-clock literal; the session's local time when None."""
+    """The load timestamp as a wall-clock literal; the session's local time when None.
+
+    Built from its text, so neither the Python process's nor the session's time zone shifts it.
+    """
     if loaded_at is None:
         return F.localtimestamp()
-    return F.lit(loaded_at).cast("timestamp_ntz")
+    return F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _keyed(df: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions import age_band, id_key, month_label
+from carelake.functions import age_band, id_key, month_label, wall_clock_minutes
 from carelake.functions.money import cents, from_cents
 from carelake.operators import measures as M
 from carelake.operators.cleaning import SILVER_TABLES_SQL
@@ -119,7 +119,7 @@ def top_uncovered_cost_groups(encounters: DataFrame, payers: DataFrame, organiza
 
 def encounter_duration_by_class(encounters: DataFrame) -> DataFrame:
     """Visit length in minutes per class, with counts of negative and untimed visits."""
-    minutes = F.timestamp_diff("MICROSECOND", F.col("START"), F.col("STOP")).cast("double") / 60_000_000.0
+    minutes = wall_clock_minutes(F.col("START"), F.col("STOP"))
     timed = F.when(minutes >= 0, minutes)
     return (encounters.groupBy("ENCOUNTERCLASS").agg(
         F.count(timed).alias("TIMED_VISITS"), F.avg(timed).alias("AVG_MINUTES"), F.max(timed).alias("MAX_MINUTES"),

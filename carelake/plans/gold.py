@@ -163,7 +163,9 @@ def costs_view_sql(silver_db: str) -> str:
     """Spark SQL of report_costs over stored silver."""
     return f"""
 WITH v AS (
-  SELECT e.ENCOUNTERCLASS, date_format(e.START, 'yyyy-MM') AS ENCOUNTER_MONTH,
+  SELECT e.ENCOUNTERCLASS,
+    concat(lpad(CAST(year(e.START) AS STRING), 4, '0'), '-', lpad(CAST(month(e.START) AS STRING), 2, '0'))
+      AS ENCOUNTER_MONTH,
     p.NAME AS PAYER_NAME, o.NAME AS ORGANIZATION_NAME,
     CAST(rint(e.BASE_ENCOUNTER_COST * 100) AS BIGINT) AS b,
     CAST(rint(e.TOTAL_CLAIM_COST * 100) AS BIGINT) AS c,
