@@ -54,3 +54,19 @@ def test_report_totals_add_up(spark, tables):
     assert cond.filter(F.col("UNIQUE_PATIENTS") > F.col("DIAGNOSIS_COUNT")).count() == 0
     counts = {r["table_name"]: r["row_count"] for r in quality.bronze_row_counts(read_bronze(spark, tables("odd"))).collect()}
     assert counts["encounters"] == read_bronze(spark, tables("odd")).encounters.count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables):
+    s = clean_all(read_bronze(spark, tables("sf0.01")), LOADED_AT)
+
+    def run():
+        return (rows(costs.encounter_duration_by_class(s.encounters)), rows(costs.monthly_cost_trend(s.encounters)),
+                rows(s.encounters.select("dwh_create_date").limit(1)))
+
+    before = run()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")  # observes daylight saving
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
