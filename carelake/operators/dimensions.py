@@ -18,8 +18,14 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when df has at most `limit` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+    """True when df has at most `limit` rows.
+
+    Uses `take`, which scans one partition first and widens only while it still
+    needs rows, so a large table is refuted after a few tasks; `limit().count()`
+    would start a task on every partition.  At most limit + 1 one-column rows
+    reach the driver.
+    """
+    return len(df.select(F.lit(1).alias("_one")).take(limit + 1)) <= limit
 
 
 def attach_dimension(facts: DataFrame, dim: DataFrame, key: str, *,
