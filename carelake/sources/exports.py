@@ -98,7 +98,6 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     first_reason = "CASE " + " ".join(
         f"WHEN _x{i} THEN {_lit('too_long' if c.kind == 'string' else 'bad_value')}" for i, c in enumerate(cols)) \
         + " END"
-    # Kept small on purpose: filters on is_accepted are pushed below these projections.
     accepted = "(NOT is_header AND _count_ok AND NOT (" + " OR ".join(f"_x{i}" for i in range(n)) + "))"
     judged = checked.selectExpr(
         "*",
@@ -115,14 +114,25 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.filter(F.col("file_name").endswith(f"/{kind}.csv"))
 
 
+def _keep(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of `parsed` meeting `condition`, as `columns`.
+
+    Written as a one-row explode rather than a filter: Catalyst pushes filters below
+    projections by inlining them, which would repeat every field's parsing inside the
+    predicate and overflow the size limit of generated code for wide files.
+    """
+    row = F.explode(F.when(condition, F.array(F.struct(*columns)))).alias("_row")
+    return parsed.select(row).select("_row.*")
+
+
 def accepted_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of accepted data lines: file_name, line_no, then the table's columns."""
-    return parsed.filter(F.col("is_accepted")).select("file_name", "line_no", *spec.names)
+    return _keep(parsed, F.col("is_accepted"), ["file_name", "line_no", *spec.names])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected data lines: file_name, line_no, line, reason, column_name."""
-    return parsed.filter(~F.col("is_header") & ~F.col("is_accepted")).select(*REJECT_COLUMNS)
+    return _keep(parsed, ~F.col("is_header") & ~F.col("is_accepted"), REJECT_COLUMNS)
 
 
 def read_export(lines: DataFrame, kind: str) -> DataFrame:
