@@ -64,9 +64,12 @@ class _Step:
         self.started_at = dt.datetime.now().replace(tzinfo=None)
         self._t0 = time.monotonic()
 
+    def elapsed(self) -> float:
+        return max(0.0, time.monotonic() - self._t0)
+
     def audit_row(self, status: str, rows_in, rows_out, error: tuple | None = None) -> tuple:
         error_class, sql_state, message = error or (None, None, None)
-        seconds = 0.0 if status == "skipped" else max(0.0, time.monotonic() - self._t0)
+        seconds = 0.0 if status == "skipped" else self.elapsed()
         return (self.run_id, self.layer, self.table, status, rows_in, rows_out, self.started_at,
                 float(seconds), error_class, sql_state, message)
 
@@ -309,7 +312,7 @@ def bulk_load_bronze(wh: Warehouse, export_lines: DataFrame, *, run_id: str | No
     Returns one row per file.
     """
     run_id = run_id or new_run_id()
-    reports, audit = [], []
+    reports = []
     for kind in TABLE_ORDER:
         step = _Step(run_id, "bronze", kind)
         kind_lines = export_lines.filter(F.col("file_name").endswith(f"/{kind}.csv"))
@@ -331,16 +334,28 @@ def bulk_load_bronze(wh: Warehouse, export_lines: DataFrame, *, run_id: str | No
         kept.write.mode("errorifexists").parquet(path)
         wh.point_table("bronze", kind, path)
         wh.append("ops", "export_rejects", _reject_rows_any(wh, staged, kind, run_id))
-        totals = per_file.agg(F.sum("rows_read").alias("r"), F.sum("rows_loaded").alias("l")).first()
-        audit.append(step.audit_row("loaded", totals["r"], totals["l"]))
+        wh.append("ops", "load_audit", _file_audit_rows(per_file, step, max_rejects))
         reports.append(per_file)
-    _write_audit(wh, audit)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
 
 
+def _file_audit_rows(per_file: DataFrame, step: _Step, max_rejects: int) -> DataFrame:
+    """One audit row per delivered file of a bulk load (the file name is in the error text when it failed)."""
+    failed = F.col("status") == "failed"
+    seconds = step.elapsed()
+    return per_file.select(
+        F.lit(step.run_id).alias("run_id"), F.lit("bronze").alias("layer"), "table_name", "status",
+        F.col("rows_read").alias("rows_in"), F.col("rows_loaded").alias("rows_out"),
+        F.lit(step.started_at).cast("timestamp_ntz").alias("started_at"), F.lit(seconds).alias("seconds"),
+        F.when(failed, F.lit("TOO_MANY_REJECTS")).alias("error_class"),
+        F.when(failed, F.lit("22000")).alias("sql_state"),
+        F.when(failed, F.format_string(f"%s has %d rejected lines (limit {max_rejects})",
+                                       F.col("file_name"), F.col("rows_rejected"))).alias("error_message"))
+
+
 def _reject_rows_any(wh: Warehouse, staged: str, kind: str, run_id: str) -> DataFrame:
     return (read_staged(wh, staged, kind).filter(F.col("verdict") == "rejected")
             .select(F.lit(run_id).alias("run_id"), "file_name", "line_no", "line", "reason", "column_name"))

@@ -123,6 +123,9 @@ def test_bulk_load_leaves_out_failed_files(spark, wh):
               bulk_load_bronze(wh, export_lines(spark, files)).collect()}
     assert report["d2/encounters.csv"] == ("failed", 0) and report["d1/encounters.csv"] == ("loaded", 3)
     assert wh.read("bronze", "encounters").count() == 3 and wh.read("bronze", "patients").count() == 2
+    audit = wh.read("ops", "load_audit").collect()
+    assert len(audit) == 10  # one row per delivered file
+    assert [r["status"] for r in audit if r["error_message"]] == ["failed"]
 
 
 def test_load_silver_from_given_tables(spark, wh):
