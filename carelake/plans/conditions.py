@@ -19,7 +19,6 @@ from carelake.plans.common import silver_from
 from carelake.plans.gold import (
     CONDITION_KEYS,
     paired_condition_counts,
-    report_conditions,
 )
 
 def condition_name() -> Column:
