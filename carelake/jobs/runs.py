@@ -10,7 +10,6 @@ from carelake.jobs.loads import (
     LoadFailed,
     audit_of_run,
     bulk_load_bronze,
-    deliveries,
     load_bronze,
     load_silver,
     quarantine_export_rejects,
@@ -20,6 +19,7 @@ from carelake.jobs.storage import Warehouse, new_run_id
 from carelake.jobs.views import publish_gold_views
 from carelake.plans.common import LOAD_TIME, REPORTING_DATE
 from carelake.schemas import TABLE_ORDER
+from carelake.sources.exports import delivery_of
 from carelake.sources.tables import read_bronze, read_export_lines
 
 AUDIT_COLUMNS = ["run_id", "layer", "table_name", "status", "rows_in", "rows_out", "started_at", "seconds",
@@ -27,10 +27,11 @@ AUDIT_COLUMNS = ["run_id", "layer", "table_name", "status", "rows_in", "rows_out
 
 
 def first_delivery(lines: DataFrame) -> str:
-    found = deliveries(lines)
-    if not found:
+    """The delivery folder first in name order (one aggregate; partial minimums combine map-side)."""
+    found = lines.agg(F.min(delivery_of(F.col("file_name")))).first()[0]
+    if found is None:
         raise ValueError("no delivery folder in the export lines")
-    return found[0]
+    return found
 
 
 def run_load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
