@@ -70,3 +70,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, tables):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_cost_report_pre_aggregates_before_joining(spark, tables):
+    s = clean_all(read_bronze(spark, tables("sf0.01")), LOADED_AT)
+    text = plan_text(report_costs(s.encounters, s.payers, s.organizations))
+    # Two aggregation exchanges (pre-aggregation and final); small dimensions are broadcast.
+    assert text.count("Exchange hashpartitioning") == 2
+    assert text.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in text and "CartesianProduct" not in text and "NestedLoop" not in text
