@@ -371,3 +371,27 @@ def quarantine_export_rejects(wh: Warehouse, export_lines: DataFrame, *, run_id:
     wh.append("ops", "export_rejects", export_rejects(export_lines).select(F.lit(run_id).alias("run_id"), "*"))
     return (wh.read("ops", "export_rejects").filter(F.col("run_id") == run_id)
             .select("file_name", "line_no", "line", "reason", "column_name"))
+
+
+# ---------------------------------------------------------------------------- history
+
+def refresh_history(wh: Warehouse) -> DataFrame:
+    """One row per load run in the audit table: when it ran, its outcome and the rows it left per layer.
+
+    outcome is 'failed' when any table failed, else 'loaded'; failed_table names the failed
+    table as layer.table_name.
+    """
+    audit = wh.read("ops", "load_audit")
+    finished = F.col("started_at") + F.make_dt_interval(secs=F.col("seconds").cast("decimal(18,6)"))
+    failed = F.col("status") == "failed"
+    return (audit.groupBy("run_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.max(finished).alias("finished_at"),
+        F.when(F.max(failed.cast("int")) == 1, "failed").otherwise("loaded").alias("outcome"),
+        F.min(F.when(failed, F.concat_ws(".", "layer", "table_name"))).alias("failed_table"),
+        F.count(F.when((F.col("layer") == "bronze") & (F.col("status") == "loaded"), 1)).alias("bronze_tables_loaded"),
+        F.count(F.when((F.col("layer") == "silver") & (F.col("status") == "loaded"), 1)).alias("silver_tables_loaded"),
+        F.sum(F.when((F.col("layer") == "bronze") & (F.col("status") == "loaded"), F.col("rows_out")))
+        .alias("bronze_rows_loaded"),
+        F.sum(F.when((F.col("layer") == "silver") & (F.col("status") == "loaded"), F.col("rows_out")))
+        .alias("silver_rows_loaded")))

@@ -150,6 +150,26 @@ def uninsured_uncovered_share(encounters: DataFrame, payers: DataFrame, organiza
                       .alias("UNINSURED_SHARE"))
 
 
+def ownership_share_by_month(encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """Per month and payer ownership: visits and uncovered cost, and their shares of the month.
+
+    Shows how much of each month's uncovered cost falls on uninsured visits over time.  Visits
+    pair with payers as in report_costs; a visit without a payer match has a NULL ownership.
+    """
+    paired = paired_visit_partials(encounters, payers, None, [month_label(F.col("START")).alias("ENCOUNTER_MONTH")],
+                                   with_organization=False)
+    per_owner = paired.groupBy("ENCOUNTER_MONTH", "OWNERSHIP").agg(F.sum("_n").alias("_n"),
+                                                                   F.sum("_unc_c").alias("_unc_c"))
+    # After aggregation a month has one row per ownership value, so this window is small.
+    month = Window.partitionBy("ENCOUNTER_MONTH")
+    month_unc = F.sum("_unc_c").over(month)
+    return per_owner.select(
+        "ENCOUNTER_MONTH", "OWNERSHIP", F.col("_n").alias("ENCOUNTER_COUNT"),
+        (F.col("_n") / F.sum("_n").over(month)).alias("VISIT_SHARE"),
+        from_cents("_unc_c").alias("TOTAL_UNCOVERED_COST"),
+        F.when(month_unc != 0, F.col("_unc_c").cast("double") / month_unc.cast("double")).alias("UNCOVERED_SHARE"))
+
+
 def cost_anomalies(encounters: DataFrame) -> DataFrame:
     """One row per visit and implausible trait: coverage above claim, a negative amount, stop before start."""
     claim, cover, base = F.col("TOTAL_CLAIM_COST"), F.col("PAYER_COVERAGE"), F.col("BASE_ENCOUNTER_COST")
@@ -262,6 +282,11 @@ def run_uninsured_uncovered_share(spark: SparkSession, tables_dir: str) -> DataF
     return uninsured_uncovered_share(s.encounters, s.payers, s.organizations)
 
 
+def run_ownership_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = silver_from(spark, tables_dir)
+    return ownership_share_by_month(s.encounters, s.payers)
+
+
 def run_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cost_anomalies(silver_from(spark, tables_dir).encounters)
 
@@ -422,3 +447,16 @@ FROM silver_organizations g LEFT JOIN o ON lower(rtrim(g.Id, ' ')) = o.k
 COSTS_BY_UNCOVERED_SQL = _RANKED_COSTS.format(report=REPORT_COSTS_SQL) + " ORDER BY UNCOVERED_RANK"
 TOP_UNCOVERED_COST_GROUPS_SQL = _RANKED_COSTS.format(report=REPORT_COSTS_SQL) + \
     " WHERE UNCOVERED_RANK <= 10 ORDER BY UNCOVERED_RANK"
+
+OWNERSHIP_SHARE_BY_MONTH_SQL = SILVER_TABLES_SQL + """
+, v AS (
+  SELECT strftime(e.START, '%Y-%m') AS ENCOUNTER_MONTH, p.OWNERSHIP, e.TOTAL_CLAIM_COST - e.PAYER_COVERAGE AS UNCOVERED
+  FROM silver_encounters e LEFT JOIN silver_payers p ON lower(rtrim(e.PAYER, ' ')) = lower(rtrim(p.Id, ' '))
+), g AS (
+  SELECT ENCOUNTER_MONTH, OWNERSHIP, count(*) AS ENCOUNTER_COUNT, sum(UNCOVERED) AS TOTAL_UNCOVERED_COST FROM v GROUP BY ALL
+)
+SELECT ENCOUNTER_MONTH, OWNERSHIP, ENCOUNTER_COUNT,
+  ENCOUNTER_COUNT / sum(ENCOUNTER_COUNT) OVER (PARTITION BY ENCOUNTER_MONTH) AS VISIT_SHARE, TOTAL_UNCOVERED_COST,
+  TOTAL_UNCOVERED_COST / nullif(sum(TOTAL_UNCOVERED_COST) OVER (PARTITION BY ENCOUNTER_MONTH), 0) AS UNCOVERED_SHARE
+FROM g
+"""

@@ -149,3 +149,14 @@ def test_recreate_table_empties_it(spark, wh):
     wh.recreate_table("silver", "encounters")
     assert wh.read("silver", "encounters").count() == 0
     assert wh.read("silver", "encounters").columns[-1] == "dwh_create_date"
+
+
+def test_refresh_history_summarises_each_run(spark, wh):
+    from carelake.jobs.loads import refresh_history
+
+    refresh_report(wh, export_lines(spark, delivery()), "d1", loaded_at=LOADED_AT)
+    refresh_report(wh, export_lines(spark, delivery(skip=("conditions",))), "d1", loaded_at=LOADED_AT)
+    runs = refresh_history(wh).orderBy("started_at").collect()
+    assert [(r["outcome"], r["failed_table"], r["bronze_tables_loaded"], r["silver_tables_loaded"]) for r in runs] \
+        == [("loaded", None, 5, 5), ("failed", "bronze.conditions", 2, 0)]
+    assert runs[0]["silver_rows_loaded"] == 7 and runs[0]["finished_at"] >= runs[0]["started_at"]

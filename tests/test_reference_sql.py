@@ -27,6 +27,7 @@ PAIRS = [
     (costs.run_payer_mix_by_facility, costs.PAYER_MIX_BY_FACILITY_SQL),
     (costs.run_uninsured_uncovered_share, costs.UNINSURED_UNCOVERED_SHARE_SQL),
     (costs.run_cost_anomalies, costs.COST_ANOMALIES_SQL),
+    (costs.run_ownership_share_by_month, costs.OWNERSHIP_SHARE_BY_MONTH_SQL),
     (costs.run_payer_stats_reconciliation, costs.PAYER_STATS_RECONCILIATION_SQL),
     (costs.run_organization_utilization_reconciliation, costs.ORGANIZATION_UTILIZATION_RECONCILIATION_SQL),
     (costs.run_costs_by_uncovered, costs.COSTS_BY_UNCOVERED_SQL),
