@@ -79,3 +79,11 @@ def test_cost_report_pre_aggregates_before_joining(spark, tables):
     assert text.count("Exchange hashpartitioning") == 2
     assert text.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in text and "CartesianProduct" not in text and "NestedLoop" not in text
+
+
+def test_scans_read_only_needed_columns_and_push_key_filters(spark, tables):
+    s = clean_all(read_bronze(spark, tables("sf0.01")), LOADED_AT)
+    text = plan_text(report_demographics(s.patients, dt.date(2025, 6, 30)))
+    read_schema = next(line for line in text.splitlines() if "ReadSchema" in line)
+    assert "SSN" not in read_schema and "ADDRESS" not in read_schema and "INCOME" in read_schema
+    assert "PushedFilters: [IsNotNull(Id)]" in text
