@@ -6,8 +6,9 @@ numbers are computed without moving any file through one task: a large file
 is read as several blocks in parallel; each block's lines are counted, the
 counts of earlier blocks of the same file are added up (one small row per
 block), and each line's number is that offset plus its position in its
-block.  The scanned lines are checkpointed first so every step sees the same
-blocks and positions.
+block.  Both uses of the scan (block counts and numbering) are planned in
+one query, so they get the same file splits and read each split's lines in
+the same order; no copy of the data is stored.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv"
     base = root.rstrip("/")
     scanned = (spark.read.text(f"{base}/{pattern}")
                .select(F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
-                       F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
-               .checkpoint(eager=True))
+                       F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
     blocks = scanned.groupBy("_path", "_block").agg(F.min("line_id").alias("_first"),
                                                     F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
