@@ -85,30 +85,39 @@ def _value_text(df: DataFrame, name: str, kind: str):
 
 
 def column_profile(bronze: Layer) -> DataFrame:
-    """One row per bronze column: rows, NULLs, exact distinct non-NULL values, text lengths."""
-    parts = []
+    """One row per bronze column: rows, NULLs, exact distinct non-NULL values, text lengths.
+
+    Every row becomes one (table, column, value) cell per column; the cells of all five tables
+    are counted in one two-level aggregation, deduplicated map-side before each exchange.
+    """
+    cells = []
     for name in TABLE_ORDER:
         spec = BRONZE[name]
-        cells = F.explode(F.array(*[
+        cell = F.explode(F.array(*[
             F.struct(F.lit(i + 1).alias("pos"), _value_text(bronze[name], c.name, c.kind).alias("v"))
             for i, c in enumerate(spec.columns)])).alias("_cell")
-        per_value = (bronze[name].select(cells).select("_cell.pos", "_cell.v")
-                     .groupBy("pos", "v").agg(F.count(F.lit(1)).alias("_n")))
-        per_col = per_value.groupBy("pos").agg(
-            F.sum("_n").alias("ROW_COUNT"), F.sum(F.when(F.col("v").isNull(), F.col("_n"))).alias("_nulls"),
-            F.count("v").alias("DISTINCT_COUNT"), F.min(F.char_length("v")).alias("_minlen"),
-            F.max(F.char_length("v")).alias("_maxlen"))
-        meta = bronze[name].sparkSession.createDataFrame(
-            [(name, c.name, i + 1, c.kind, c.kind == "string") for i, c in enumerate(spec.columns)],
-            "table_name string, column_name string, column_position int, data_type string, _text boolean")
-        # Each row gives one cell per column, so a column's value counts add up to the table's rows.
-        parts.append(meta.join(per_col, meta["column_position"] == per_col["pos"], "left").select(
-            "table_name", "column_name", "column_position", "data_type",
-            F.coalesce("ROW_COUNT", F.lit(0)).cast("long").alias("ROW_COUNT"), F.coalesce("_nulls", F.lit(0)).cast("long").alias("NULL_COUNT"),
-            F.coalesce("DISTINCT_COUNT", F.lit(0)).cast("long").alias("DISTINCT_COUNT"),
-            F.when(F.col("_text"), F.col("_minlen")).cast("int").alias("MIN_LENGTH"),
-            F.when(F.col("_text"), F.col("_maxlen")).cast("int").alias("MAX_LENGTH")))
-    return _union(parts)
+        cells.append(bronze[name].select(F.lit(name).alias("table_name"), cell)
+                     .select("table_name", "_cell.pos", "_cell.v"))
+    per_value = _union(cells).groupBy("table_name", "pos", "v").agg(F.count(F.lit(1)).alias("_n"))
+    per_col = per_value.groupBy("table_name", "pos").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.when(F.col("v").isNull(), F.col("_n"))).alias("_nulls"),
+        F.count("v").alias("_distinct"), F.min(F.char_length("v")).alias("_minlen"),
+        F.max(F.char_length("v")).alias("_maxlen"))
+    # One row per declared column (83), so an empty table still reports its columns with zeros.
+    meta = bronze.patients.sparkSession.createDataFrame(
+        [(name, c.name, i + 1, c.kind, c.kind == "string")
+         for name in TABLE_ORDER for i, c in enumerate(BRONZE[name].columns)],
+        "table_name string, column_name string, column_position int, data_type string, _text boolean")
+    # Each row gives one cell per column, so a column's value counts add up to the table's rows.
+    joined = meta.join(per_col, (meta["table_name"] == per_col["table_name"])
+                       & (meta["column_position"] == per_col["pos"]), "left")
+    return joined.select(
+        meta["table_name"], "column_name", "column_position", "data_type",
+        F.coalesce("_rows", F.lit(0)).cast("long").alias("ROW_COUNT"),
+        F.coalesce("_nulls", F.lit(0)).cast("long").alias("NULL_COUNT"),
+        F.coalesce("_distinct", F.lit(0)).cast("long").alias("DISTINCT_COUNT"),
+        F.when(F.col("_text"), F.col("_minlen")).cast("int").alias("MIN_LENGTH"),
+        F.when(F.col("_text"), F.col("_maxlen")).cast("int").alias("MAX_LENGTH"))
 
 
 def code_value_report(bronze: Layer) -> DataFrame:
