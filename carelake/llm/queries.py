@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import mixing, packing, simhash, toxicity, vector_links
+from carelake.llm import (
+    mixing,
+    packing,
+    simhash,
+    token_archive,
+    token_counts,
+    toxicity,
+    vector_links,
+    web_archive,
+)
 from carelake.llm.tokens import tokenizer_file
 
 TOXIC_FROM = 0.3
+TOKEN_LIMIT = 4096
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +61,24 @@ def run_sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens."""
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(pieces)
+
+
+def run_token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as compressed token ids and read back: place, length and checksum of each."""
+    archive = token_archive.write_archive(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_archive.document_digests(archive)
+
+
+def run_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = token_counts.with_token_count(docs, tokenizer_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def run_web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as WARC records and read back through the archive's index."""
+    folder, index = web_archive.write_archive(_table(spark, tables_dir, "pages"))
+    found = web_archive.read_records(folder, index, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -167,6 +167,13 @@ class ToxicityModel:
         return out, by_vector
 
 
+def _descend(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float = 0.5) -> None:
+    """Subtract rate times the slopes from the table's rows, summed where a row occurs several times."""
+    order = np.argsort(rows, kind="stable")
+    own, at = np.unique(rows[order], return_index=True)
+    table[own] -= rate * np.add.reduceat(slopes[order], at)
+
+
 def _logits(model: ToxicityModel, gates: np.ndarray, codes: np.ndarray, first: np.ndarray,
             sizes: np.ndarray) -> np.ndarray:
     """Logits of windows over `codes`, the rows of `gates` for words laid end to end."""
@@ -237,10 +244,10 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 8, steps: int = 300
                 v += 0.001 * (g * g - v)
                 model.net[k] -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
             by_word = np.zeros((len(own), x.shape[2]), np.float32)
-            np.add.at(by_word, place.ravel(), by_vector.reshape(-1, x.shape[2]))
-            np.subtract.at(model.words, whole[own], 0.5 * by_word[:, CHAR_DIM:])
+            _descend(by_word, place.ravel(), by_vector.reshape(-1, x.shape[2]), rate=-1)
             share = by_word[:, :CHAR_DIM] / np.maximum(1, counts[own])[:, None]
-            np.subtract.at(model.chars, grams[spread], 0.5 * np.repeat(share, counts[own], axis=0))
+            _descend(model.words, whole[own], by_word[:, CHAR_DIM:])
+            _descend(model.chars, grams[spread], np.repeat(share, counts[own], axis=0))
     return model
 
 
