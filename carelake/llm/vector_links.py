@@ -96,6 +96,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
                          "links": np.concatenate([links[some], np.zeros(len(child), np.int64)]),
                          "parent": np.concatenate([id_[some], parent])})
 
+    # A fixed number of partitions: a tile's work doesn't show in its size, so small ones must not be merged.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartition(tasks, "width", "first", "second")
     found = stored(dealt.groupBy("width", "first", "second").applyInArrow(tile, "id long, links long, parent long"),
                    "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
