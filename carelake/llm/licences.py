@@ -37,6 +37,8 @@ TEMPLATES = [
 ]
 LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 LEAST_SIMILARITY = 0.8
+# Columns that a scan returns; columns of these names in its input are replaced.
+FOUND = ["licence", "similarity", "passage", "licence_from"]
 
 _TERM = re.compile(r"\w(?:[\w.+-]*[\w+])?")
 
@@ -87,7 +89,7 @@ class LicenceMatcher:
 
 def with_own_licence(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                      least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Add `own`: struct (licence, similarity, passage) of the whole `text`, with nulls where no template is close."""
+    """Add `_own`: struct (licence, similarity, passage) of the whole `text`, with nulls where no template is close."""
 
     @F.pandas_udf("licence string, similarity double, passage string")
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -95,7 +97,7 @@ def with_own_licence(files: DataFrame, templates: list[tuple[str, str]] = TEMPLA
         for texts in batches:
             yield pd.DataFrame([best(t) for t in texts], columns=["licence", "similarity", "passage"])
 
-    return files.withColumn("own", match(F.col("text")))
+    return files.withColumn("_own", match(F.col("text")))
 
 
 def _folder(path: Column) -> Column:
@@ -105,28 +107,28 @@ def _folder(path: Column) -> Column:
 
 def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Per row of `files` (path, text): its columns but the text, and licence, similarity, passage and licence_from.
+    """Per row of `files` (path, text): its other columns, and licence, similarity, passage and licence_from.
 
     licence_from is the file's own path or that of the licence file it inherits from; of several in one
     folder the most similar one counts, then the first by path.  All four are null where neither the file
     nor a folder above it has a licence.  A null path inherits nothing; null and empty texts have no own
     licence; an empty table gives no rows.
     """
-    kept = [c for c in files.columns if c != "text"]
-    own = stored(with_own_licence(files.select(*kept, "text"), templates, least).select(*kept, "own"), "licences")
-    given = own.where(F.col("own.licence").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
-    order = Window.partitionBy("ancestor").orderBy(F.col("own.similarity").desc(), "path")
-    given = (given.select(_folder(F.col("path")).alias("ancestor"), "path", "own")
+    kept = [c for c in files.columns if c not in ("text", *FOUND)]
+    own = stored(with_own_licence(files.select(*kept, "text"), templates, least).select(*kept, "_own"), "licences")
+    given = own.where(F.col("_own.licence").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
+    order = Window.partitionBy("ancestor").orderBy(F.col("_own.similarity").desc(), "path")
+    given = (given.select(_folder(F.col("path")).alias("ancestor"), "path", "_own")
              .withColumn("n", F.row_number().over(order)).where("n = 1")
-             .select("ancestor", F.struct("own.licence", "own.similarity", "own.passage", "path").alias("given")))
+             .select("ancestor", F.struct("_own.licence", "_own.similarity", "_own.passage", "path").alias("_given")))
     # Each folder once, however many files it holds; then every folder above it.
-    folders = own.where("path is not null").select(_folder(F.col("path")).alias("folder")).distinct()
-    parts = F.split("folder", "/")
+    folders = own.where("path is not null").select(_folder(F.col("path")).alias("_folder")).distinct()
+    parts = F.split("_folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     nearest = (folders.withColumn("ancestor", F.explode(F.array_distinct(above))).join(given, "ancestor")
-               .groupBy("folder").agg(F.max_by("given", F.length("ancestor")).alias("given")))
-    found = own.withColumn("folder", _folder(F.col("path"))).join(nearest, "folder", "left")
-    mine = F.col("own.licence").isNotNull()
-    return found.select(*kept, *[F.when(mine, F.col(f"own.{c}")).otherwise(F.col(f"given.{c}")).alias(c)
-                                 for c in ("licence", "similarity", "passage")],
-                        F.when(mine, F.col("path")).otherwise(F.col("given.path")).alias("licence_from"))
+               .groupBy("_folder").agg(F.max_by("_given", F.length("ancestor")).alias("_given")))
+    found = own.withColumn("_folder", _folder(F.col("path"))).join(nearest, "_folder", "left")
+    mine = F.col("_own.licence").isNotNull()
+    return found.select(*kept, *[F.when(mine, F.col(f"_own.{c}")).otherwise(F.col(f"_given.{c}")).alias(c)
+                                 for c in FOUND[:3]],
+                        F.when(mine, F.col("path")).otherwise(F.col("_given.path")).alias("licence_from"))

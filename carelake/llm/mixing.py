@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 # The random order is cut into so many bins per source; only the bin where the partial pass ends is ordered.
 BINS = 4096
+# Columns that `mix` adds; columns of these names in its input are replaced.
+MIXED = ("mix_size", "mix_source_size", "mix_target", "mix_taken")
 
 
 def word_count(text: Column) -> Column:
@@ -71,27 +73,27 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int
     words = F.round("target").cast("long")
     plan = targets.select(F.col("source").alias("mix_source"), "source_size", "target",
                           F.when(F.col("source_size") > 0, F.expr("cast(round(target) as bigint) div source_size"))
-                          .otherwise(0).alias("passes"),
-                          F.when(F.col("source_size") > 0, words % F.col("source_size")).otherwise(0).alias("rest"))
-    ends = (bins.withColumn("before", before)
-            .join(plan.select("mix_source", "rest"), F.col("source").eqNullSafe(F.col("mix_source")))
-            .where("before <= rest and rest < before + size")
-            .select(F.col("source").alias("end_source"), F.col("mix_bin").alias("end_bin"), "before"))
-    plan = stored(plan.join(ends, F.col("mix_source").eqNullSafe(F.col("end_source")), "left")
-                  .select("mix_source", "passes", "rest", "end_bin", "before",
+                          .otherwise(0).alias("mix_passes"),
+                          F.when(F.col("source_size") > 0, words % F.col("source_size")).otherwise(0).alias("mix_rest"))
+    ends = (bins.withColumn("mix_before", before)
+            .join(plan.select("mix_source", "mix_rest"), F.col("source").eqNullSafe(F.col("mix_source")))
+            .where("mix_before <= mix_rest and mix_rest < mix_before + size")
+            .select(F.col("source").alias("mix_end_source"), F.col("mix_bin").alias("mix_end_bin"), "mix_before"))
+    plan = stored(plan.join(ends, F.col("mix_source").eqNullSafe(F.col("mix_end_source")), "left")
+                  .select("mix_source", "mix_passes", "mix_rest", "mix_end_bin", "mix_before",
                           F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target")),
                   "mix-plan")
     planned = sized.join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-    whole = F.col("passes") * F.col("mix_size")
-    ending = F.coalesce(F.col("mix_bin") == F.col("end_bin"), F.lit(False))
+    whole = F.col("mix_passes") * F.col("mix_size")
+    ending = F.coalesce(F.col("mix_bin") == F.col("mix_end_bin"), F.lit(False))
     sure = planned.where(~ending).withColumn(
-        "mix_taken", whole + F.when(F.col("mix_bin") < F.col("end_bin"), F.col("mix_size")).otherwise(0))
+        "mix_taken", whole + F.when(F.col("mix_bin") < F.col("mix_end_bin"), F.col("mix_size")).otherwise(0))
     so_far = F.coalesce(F.sum("mix_size").over(
         Window.partitionBy("source").orderBy("mix_order", "doc_id", "mix_size")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    left = F.greatest(F.lit(0), F.col("rest") - F.col("before") - so_far)
+    left = F.greatest(F.lit(0), F.col("mix_rest") - F.col("mix_before") - so_far)
     last = planned.where(ending).withColumn("mix_taken", whole + F.least(F.col("mix_size"), left))
-    return sure.unionByName(last).select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_taken")
+    return sure.unionByName(last).select(*[c for c in docs.columns if c not in MIXED], "mix_size", "mix_source_size", "mix_target", "mix_taken")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,

@@ -12,7 +12,7 @@ import numpy as np
 KEPT_WORDS = 400_000
 _WORD_START = re.compile(r" (?=\S)")
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZäöüßáéíóúñàâæçèêëîïôùûœÄÖÜÁÉÍÓÚÑÀÂÆÇÈÊËÎÏÔÙÛŒ"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)(?:\n([{_LETTERS}]+)([.,]?))?")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 
 
@@ -34,10 +34,10 @@ class WordEncoder:
         self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._model = self._tokenizer.model
         self._words: dict[str, bytes] = {}  # ids of words that follow a space
-        self._once: dict[str, bytes] = {}  # the same, for words met once lately
         self._pieces: dict[str, bytes] = {}
         # How the splitter writes a letter, and the space before a word.
         self._letters = {ord(c): self._split_word(c)[0] for c in _LETTERS}
+        self._line_end = b"".join(map(self._piece, self._split_word("a\nb")[1:-1]))
         self._space = self._split_word(" a")[0].removesuffix(self._letters[ord("a")])
 
     def _split_word(self, word: str) -> list[str]:
@@ -54,21 +54,19 @@ class WordEncoder:
 
     def _spaced_word(self, word: str) -> bytes:
         """Ids of a word that follows a space, by the tokenizer's own splitter and model."""
-        found = self._once.pop(word, None)
-        if found is not None:
-            if len(self._words) < KEPT_WORDS:
-                self._words[word] = found
-            return found
         plain = _PLAIN_WORD.fullmatch(word)
-        if plain:  # one piece of letters, and a mark after it
+        if plain:  # a piece of letters, maybe a mark, and maybe the same again on the next line
             found = self._piece(self._space + plain[1].translate(self._letters))
             if plain[2]:
                 found += self._piece(plain[2])
+            if plain[3]:
+                found += self._line_end + self._piece(plain[3].translate(self._letters))
+                if plain[4]:
+                    found += self._piece(plain[4])
         else:
             found = b"".join(map(self._piece, self._split_word(" " + word)))
-        if len(self._once) >= KEPT_WORDS:
-            self._once.clear()
-        self._once[word] = found
+        if len(self._words) < KEPT_WORDS:
+            self._words[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
