@@ -57,9 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     wh.create()
     try:
         if args.command == "refresh":
-            result = loads.refresh(wh, read_delivery_files(spark, args.deliveries), args.delivery)
+            result = loads.refresh(wh, read_delivery_files(spark, args.deliveries, delivery=args.delivery), args.delivery)
         elif args.command == "load-bronze":
-            result = loads.load_bronze(wh, read_delivery_files(spark, args.deliveries), args.delivery)
+            result = loads.load_bronze(wh, read_delivery_files(spark, args.deliveries, delivery=args.delivery), args.delivery)
         elif args.command == "load-silver":
             result = loads.load_silver(wh)
         else:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from carelake.jobs.storage import AUDIT_SCHEMA, Warehouse, new_run_id
 from carelake.operators.cleaning import CLEANERS
 from carelake.schemas import BRONZE, SILVER, TABLE_ORDER
-from carelake.sources.exports import delivery_of, parse_lines
+from carelake.sources.exports import delivery_of, lines_of_kind, parse_lines
 
 MAX_REJECTS = 10
 
@@ -124,12 +124,12 @@ def load_bronze(wh: Warehouse, export_lines: DataFrame, delivery: str, *, run_id
     """Refresh the five bronze tables from one delivery folder; returns the per-file report."""
     run_id = run_id or new_run_id()
     delivery = delivery.rstrip("/")
-    report, audit, failed = [], [], None
+    report, failed = [], None
     for kind in TABLE_ORDER:
         step = _Step(run_id, "bronze", kind)
         if failed:
             report.append((kind, "skipped", None, None, None))
-            audit.append(step.audit_row("skipped", None, None))
+            _write_audit(wh, [step.audit_row("skipped", None, None)])
             continue
         try:
             file_lines = export_lines.filter(F.col("file_name") == f"{delivery}/{kind}.csv")
@@ -141,23 +141,23 @@ def load_bronze(wh: Warehouse, export_lines: DataFrame, delivery: str, *, run_id
             if total == 0:
                 failed = ("MISSING_FILE", "58030", f"{delivery}/{kind}.csv was not delivered")
                 report.append((kind, "failed", None, 0, None))
-                audit.append(step.audit_row("failed", None, 0, failed))
+                outcome = step.audit_row("failed", None, 0, failed)
             elif rejected > max_rejects:
                 failed = ("TOO_MANY_REJECTS", "22000",
                           f"{delivery}/{kind}.csv has {rejected} rejected lines (limit {max_rejects})")
                 report.append((kind, "failed", read, 0, rejected))
-                audit.append(step.audit_row("failed", read, 0, failed))
+                outcome = step.audit_row("failed", read, 0, failed)
             else:
                 loaded = read - rejected
                 path = f"{staged}/verdict=accepted" if loaded else _empty_version(wh, "bronze", kind, run_id)
                 wh.point_table("bronze", kind, path)
                 report.append((kind, "loaded", read, loaded, rejected))
-                audit.append(step.audit_row("loaded", read, loaded))
+                outcome = step.audit_row("loaded", read, loaded)
         except Exception as exc:  # recorded in the audit, then re-raised below
             failed = _error_of(exc)
             report.append((kind, "failed", None, 0, None))
-            audit.append(step.audit_row("failed", None, 0, failed))
-    _write_audit(wh, audit)
+            outcome = step.audit_row("failed", None, 0, failed)
+        _write_audit(wh, [outcome])
     result = wh.spark.createDataFrame(report, FILE_REPORT_SCHEMA)
     if failed:
         raise BronzeLoadFailed(f"bronze load of {delivery} failed: {failed[2]}", result, run_id)
@@ -180,12 +180,12 @@ def load_silver(wh: Warehouse, bronze: dict[str, DataFrame] | None = None, *,
     """Rebuild the five silver tables from bronze (the stored bronze tables unless given)."""
     run_id = run_id or new_run_id()
     loaded_at = loaded_at or dt.datetime.now().replace(tzinfo=None, microsecond=0)
-    report, audit, failed = [], [], None
+    report, failed = [], None
     for name in TABLE_ORDER:
         step = _Step(run_id, "silver", name)
         if failed:
             report.append((name, "skipped", None, None))
-            audit.append(step.audit_row("skipped", None, None))
+            _write_audit(wh, [step.audit_row("skipped", None, None)])
             continue
         rows_in = None
         try:
@@ -203,16 +203,16 @@ def load_silver(wh: Warehouse, bronze: dict[str, DataFrame] | None = None, *,
                           f"silver {name}: values longer than the column width in "
                           + ", ".join(f"{c} ({v} rows)" for c, v in sorted(too_long.items())))
                 report.append((name, "failed", rows_in, 0))
-                audit.append(step.audit_row("failed", rows_in, 0, failed))
+                _write_audit(wh, [step.audit_row("failed", rows_in, 0, failed)])
                 continue
             wh.point_table("silver", name, path)
             report.append((name, "loaded", rows_in, metrics["rows_out"]))
-            audit.append(step.audit_row("loaded", rows_in, metrics["rows_out"]))
+            outcome = step.audit_row("loaded", rows_in, metrics["rows_out"])
         except Exception as exc:  # recorded in the audit, then re-raised below
             failed = _error_of(exc)
             report.append((name, "failed", rows_in, 0))
-            audit.append(step.audit_row("failed", rows_in, 0, failed))
-    _write_audit(wh, audit)
+            outcome = step.audit_row("failed", rows_in, 0, failed)
+        _write_audit(wh, [outcome])
     result = wh.spark.createDataFrame(report, SILVER_REPORT_SCHEMA)
     if failed:
         raise SilverLoadFailed(f"silver load failed: {failed[2]}", result, run_id)
@@ -296,10 +296,25 @@ def audit_of_run(wh: Warehouse, run_id: str) -> DataFrame:
     return wh.read("ops", "load_audit").filter(F.col("run_id") == run_id)
 
 
-def deliveries(export_lines: DataFrame) -> list[str]:
-    """Delivery folders present in the export lines, in name order (one small job)."""
-    return [r[0] for r in export_lines.select(delivery_of(F.col("file_name")).alias("d")).distinct()
-            .orderBy("d").collect()]
+def delivery_outcomes(export_lines: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Per delivery folder, whether a bronze load of it would pass, and else the first table that fails.
+
+    All deliveries are parsed in one query.  rows_read and rows_rejected cover all five files; a file fails
+    when it is missing or has more than `max_rejects` rejected lines.
+    """
+    files = None
+    for kind in TABLE_ORDER:
+        data = ~F.col("is_header")
+        own = (parse_lines(lines_of_kind(export_lines, kind), BRONZE[kind]).groupBy("file_name")
+               .agg(F.count_if(data).alias("read"), F.count_if(data & ~F.col("is_accepted")).alias("rejected"))
+               .withColumn("table_name", F.lit(kind)))
+        files = own if files is None else files.unionByName(own)
+    failed = F.coalesce(*[F.when(F.coalesce(F.max(F.when(F.col("table_name") == kind, F.col("rejected"))),
+                                            F.lit(max_rejects + 1)) > max_rejects, kind) for kind in TABLE_ORDER])
+    out = files.groupBy(delivery_of(F.col("file_name")).alias("delivery")).agg(
+        failed.alias("failed_table"), F.sum("read").alias("rows_read"), F.sum("rejected").alias("rows_rejected"))
+    return out.select("delivery", F.when(F.col("failed_table").isNull(), "loaded").otherwise("failed").alias("outcome"),
+                      "failed_table", "rows_read", "rows_rejected")
 
 
 # ---------------------------------------------------------------------------- bulk load
@@ -316,32 +331,44 @@ def bulk_load_bronze(wh: Warehouse, export_lines: DataFrame, *, run_id: str | No
     for kind in TABLE_ORDER:
         step = _Step(run_id, "bronze", kind)
         kind_lines = export_lines.filter(F.col("file_name").endswith(f"/{kind}.csv"))
-        staged, _ = _stage_file(wh, kind_lines, kind, run_id)
-        per_file = (read_staged(wh, staged, kind).groupBy("file_name").agg(
-            F.count(F.when(F.col("verdict") != "header", 1)).alias("rows_read"),
-            F.count(F.when(F.col("verdict") == "rejected", 1)).alias("rows_rejected")))
-        per_file = per_file.select(
-            "file_name", F.lit(kind).alias("table_name"),
-            F.when(F.col("rows_rejected") > max_rejects, "failed").otherwise("loaded").alias("status"),
-            "rows_read",
-            F.when(F.col("rows_rejected") > max_rejects, F.lit(0).cast("long"))
-            .otherwise(F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded"),
-            "rows_rejected")
-        failed_files = per_file.filter(F.col("status") == "failed").select("file_name")
-        accepted = read_staged(wh, staged, kind).filter(F.col("verdict") == "accepted")
-        kept = accepted.join(failed_files, "file_name", "left_anti").select(*BRONZE[kind].names)
-        path = wh.version_path("bronze", kind, run_id)
-        kept.write.mode("errorifexists").parquet(path)
-        wh.point_table("bronze", kind, path)
-        wh.append("ops", "export_rejects", _reject_rows_any(wh, staged, kind, run_id))
-        wh.append("ops", "load_audit", _file_audit_rows(per_file, step, max_rejects))
-        reports.append(per_file)
+        try:
+            reports.append(_bulk_load_kind(wh, kind_lines, kind, step, max_rejects))
+        except Exception as exc:
+            _write_audit(wh, [step.audit_row("failed", None, 0, _error_of(exc))])
+            raise
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
 
 
+def _bulk_load_kind(wh: Warehouse, kind_lines: DataFrame, kind: str, step: _Step, max_rejects: int) -> DataFrame:
+    """Load all delivered files of one kind; returns the stored report, one row per file."""
+    staged, _ = _stage_file(wh, kind_lines, kind, step.run_id)
+    per_file = (read_staged(wh, staged, kind).groupBy("file_name").agg(
+        F.count(F.when(F.col("verdict") != "header", 1)).alias("rows_read"),
+        F.count(F.when(F.col("verdict") == "rejected", 1)).alias("rows_rejected")))
+    per_file = per_file.select(
+        "file_name", F.lit(kind).alias("table_name"),
+        F.when(F.col("rows_rejected") > max_rejects, "failed").otherwise("loaded").alias("status"),
+        "rows_read",
+        F.when(F.col("rows_rejected") > max_rejects, F.lit(0).cast("long"))
+        .otherwise(F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded"),
+        "rows_rejected")
+    counted = wh.staging_path(step.run_id, f"counts/{kind}")
+    per_file.write.mode("errorifexists").parquet(counted)
+    per_file = wh.spark.read.schema(per_file.schema).parquet(counted)
+    failed_files = per_file.filter(F.col("status") == "failed").select("file_name")
+    accepted = read_staged(wh, staged, kind).filter(F.col("verdict") == "accepted")
+    kept = accepted.join(failed_files, "file_name", "left_anti").select(*BRONZE[kind].names)
+    path = wh.version_path("bronze", kind, step.run_id)
+    kept.write.mode("errorifexists").parquet(path)
+    wh.point_table("bronze", kind, path)
+    wh.append("ops", "export_rejects", _reject_rows_any(wh, staged, kind, step.run_id))
+    wh.append("ops", "load_audit", _file_audit_rows(per_file, step, max_rejects))
+    return per_file
+
+
 def _file_audit_rows(per_file: DataFrame, step: _Step, max_rejects: int) -> DataFrame:
     """One audit row per delivered file of a bulk load (the file name is in the error text when it failed)."""
     failed = F.col("status") == "failed"

@@ -10,10 +10,10 @@ from carelake.jobs.loads import (
     LoadFailed,
     audit_of_run,
     bulk_load_bronze,
+    delivery_outcomes,
     load_bronze,
     load_silver,
     quarantine_export_rejects,
-    refresh_history,
     refresh_report,
 )
 from carelake.jobs.storage import Warehouse, new_run_id
@@ -94,11 +94,6 @@ def run_quarantine_export_rejects(spark: SparkSession, tables_dir: str) -> DataF
     return quarantine_export_rejects(wh, read_export_lines(spark, tables_dir))
 
 
-def run_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh a new warehouse from every delivery in name order, then summarise each run from the audit."""
-    wh = Warehouse.fresh(spark, "history")
-    lines = read_export_lines(spark, tables_dir)
-    names = [r[0] for r in lines.select(delivery_of(F.col("file_name")).alias("d")).distinct().orderBy("d").collect()]
-    for name in names:
-        refresh_report(wh, lines, name, loaded_at=LOAD_TIME)
-    return refresh_history(wh).orderBy("started_at")
+def run_delivery_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of a bronze load for every delivery folder."""
+    return delivery_outcomes(read_export_lines(spark, tables_dir))

@@ -106,10 +106,6 @@ def clean_all(bronze: Layer, loaded_at: dt.datetime | None = None) -> Layer:
     return Layer(**{name: CLEANERS[name](df, loaded_at) for name, df in bronze.items()})
 
 
-def silver_columns(name: str) -> list[str]:
-    return SILVER[name].names
-
-
 # DuckDB text of the same cleaning, used as the shared prelude of reference SQL
 # (the bronze tables are registered as views under their own names).
 SILVER_TABLES_SQL = """

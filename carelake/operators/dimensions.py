@@ -1,36 +1,17 @@
 """Attaching dimension attributes to (pre-aggregated) facts.
 
-A dimension is broadcast only after its row count has been checked against
-`max_broadcast_rows`; silver text columns have declared widths, so a row
-count bound is also a byte bound.  Larger dimensions go through a shuffle
-join, where adaptive execution can still switch strategy or split skewed
-partitions.  Joins are left outer: facts without a match keep NULL
-attributes, and a dimension key held by several rows repeats the fact.
+The join strategy is Spark's choice: it broadcasts a dimension whose size is
+known to be small and otherwise shuffles, where adaptive execution can still
+change the strategy or split skewed partitions.  Joins are left outer: facts
+without a match keep NULL attributes, and a dimension key held by several rows
+repeats the fact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# About 200 bytes per projected dimension row -> at most ~40 MB broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when df has at most `limit` rows.
-
-    Uses `take`, which scans one partition first and widens only while it still
-    needs rows, so a large table is refuted after a few tasks; `limit().count()`
-    would start a task on every partition.  At most limit + 1 one-column rows
-    reach the driver.
-    """
-    return len(df.select(F.lit(1).alias("_one")).take(limit + 1)) <= limit
-
-
-def attach_dimension(facts: DataFrame, dim: DataFrame, key: str, *,
-                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left join `dim` (key column plus attributes) to `facts` on `key`."""
-    if row_count_at_most(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
     return facts.join(dim, on=key, how="left")

@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import age_band, id_key, month_label
+from carelake.operators import measures as M
 from carelake.operators.cleaning import SILVER_TABLES_SQL
 from carelake.operators.dimensions import attach_dimension
 from carelake.operators.ranking import top_k
 from carelake.plans.common import silver_from
-from carelake.plans.gold import (
-    CONDITION_KEYS,
-    paired_condition_counts,
-)
+from carelake.plans.gold import CONDITION_KEYS, condition_status
+
 
 def condition_name() -> Column:
     return F.col("DESCRIPTION").alias("CONDITION_NAME")
@@ -31,13 +30,11 @@ def condition_code() -> Column:
 
 def conditions_by_encounter_class(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
     """Diagnoses and distinct patients by condition, code and the class of the visit that recorded it."""
-    facts = (conditions.groupBy(condition_name(), condition_code(), id_key("ENCOUNTER").alias("_visit_key"),
-                                id_key("PATIENT").alias("_patient_key"))
-             .agg(F.count(F.lit(1)).alias("_n")))
+    facts = conditions.select(condition_name(), condition_code(), id_key("ENCOUNTER").alias("_visit_key"),
+                              id_key("PATIENT").alias("_patient_key"))
     visits = encounters.select(id_key("Id").alias("_visit_key"), "ENCOUNTERCLASS")
-    paired = attach_dimension(facts, visits, "_visit_key")
-    return (paired.groupBy("CONDITION_NAME", "CODE", "ENCOUNTERCLASS")
-            .agg(F.sum("_n").alias("DIAGNOSIS_COUNT"), F.count_distinct("_patient_key").alias("UNIQUE_PATIENTS")))
+    return (attach_dimension(facts, visits, "_visit_key").groupBy("CONDITION_NAME", "CODE", "ENCOUNTERCLASS")
+            .agg(F.count(F.lit(1)).alias("DIAGNOSIS_COUNT"), F.count_distinct("_patient_key").alias("UNIQUE_PATIENTS")))
 
 
 def condition_prevalence_by_state(conditions: DataFrame, patients: DataFrame) -> DataFrame:
@@ -99,34 +96,51 @@ def top_conditions_by_status(conditions: DataFrame, k: int = 20) -> DataFrame:
     return top_k(condition_patient_counts(conditions), order, k, "PATIENT_RANK")
 
 
-def approx_unique_patients_by_condition(conditions: DataFrame, patients: DataFrame, *, rsd: float = 0.01,
-                                        exact_below: int = 64) -> DataFrame:
-    """report_conditions with distinct patients estimated by HyperLogLog++ (relative sd `rsd`).
+def approx_unique_patients_by_condition(conditions: DataFrame, patients: DataFrame) -> DataFrame:
+    """report_conditions with distinct patients estimated by theta sketches in one aggregation.
 
-    Estimates are clamped to [1, DIAGNOSIS_COUNT]; groups whose estimate is below
-    `exact_below` are recounted exactly (small groups are where a sketch's
-    register collisions matter, and recounting them touches few rows).  The
-    paired diagnosis rows and the per-group estimates are checkpointed once,
-    so neither is recomputed by the recount.
+    A sketch of 2^14 entries is exact for groups up to that many patients and within about 1% beyond.
     """
-    years = F.col("_start_year") - F.col("_birth_year")
-    grouped = (paired_condition_counts(conditions, patients)
-               .select("CONDITION_NAME", "CODE", "GENDER", age_band(years).alias("AGE_AT_DIAGNOSIS"),
-                       "CONDITION_STATUS", "_n", "_patient_key")
-               .checkpoint(eager=True))
-    estimate = (grouped.groupBy(*CONDITION_KEYS)
-                .agg(F.sum("_n").alias("DIAGNOSIS_COUNT"), F.approx_count_distinct("_patient_key", rsd).alias("_est"))
-                .withColumn("_small", F.col("_est") < exact_below)
-                .checkpoint(eager=True))
-    small = estimate.filter("_small").select(*CONDITION_KEYS)
-    same_group = [grouped[c].eqNullSafe(small[c]) for c in CONDITION_KEYS]
-    exact = (grouped.join(small, same_group, "left_semi").groupBy(*CONDITION_KEYS)
-             .agg(F.count_distinct("_patient_key").alias("_exact")))
-    both = estimate.join(exact, [estimate[c].eqNullSafe(exact[c]) for c in CONDITION_KEYS], "left") \
-        .select(*[estimate[c] for c in CONDITION_KEYS], "DIAGNOSIS_COUNT", "_est", "_exact")
-    clamped = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("DIAGNOSIS_COUNT"))
-    return both.select(*CONDITION_KEYS, "DIAGNOSIS_COUNT",
-                       F.coalesce(F.col("_exact"), clamped).cast("long").alias("UNIQUE_PATIENTS"))
+    diagnoses = conditions.select(condition_name(), condition_code(), condition_status(F.col("STOP")).alias("CONDITION_STATUS"),
+                                  F.year("START").alias("_start_year"), id_key("PATIENT").alias("_patient_key"))
+    people = patients.select(id_key("Id").alias("_patient_key"), "GENDER", F.year("BIRTHDATE").alias("_birth_year"))
+    paired = attach_dimension(diagnoses, people, "_patient_key")
+    band = age_band(F.col("_start_year") - F.col("_birth_year")).alias("AGE_AT_DIAGNOSIS")
+    # The sketch skips empty text, which an id of spaces folds to; the letter in front keeps such a patient.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("p"), "_patient_key"), 14)
+    estimated = (paired.groupBy("CONDITION_NAME", "CODE", "GENDER", band, "CONDITION_STATUS")
+                 .agg(F.count(F.lit(1)).alias("DIAGNOSIS_COUNT"), F.theta_sketch_estimate(sketch).alias("_patients")))
+    return estimated.select(*CONDITION_KEYS, "DIAGNOSIS_COUNT",
+                            F.least("_patients", "DIAGNOSIS_COUNT").cast("long").alias("UNIQUE_PATIENTS"))
+
+
+def costs_by_condition(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Visits and their costs per condition recorded at them; a visit counts in full under each of its conditions."""
+    recorded = conditions.select(condition_name(), condition_code(), id_key("ENCOUNTER").alias("_visit_key")).distinct()
+    visits = encounters.groupBy(id_key("Id").alias("_visit_key")).agg(*M.visit_partials())
+    return (recorded.join(visits, "_visit_key").groupBy("CONDITION_NAME", "CODE").agg(*M.merge_partials())
+            .select("CONDITION_NAME", "CODE", M.ENCOUNTER_COUNT(), M.AVG_TOTAL_CLAIM_COST(), M.TOTAL_CLAIM_COST(),
+                    M.TOTAL_PAYER_COVERAGE(), M.TOTAL_UNCOVERED_COST()))
+
+
+def conditions_occurring_together(conditions: DataFrame) -> DataFrame:
+    """Every pair of codes that a patient has both of, with its patients and how far they exceed chance (lift).
+
+    A patient's codes meet only among themselves, so a code that most patients have doesn't crowd a task.
+    """
+    had = conditions.select(id_key("PATIENT").alias("_patient_key"), condition_code()).where("CODE is not null").distinct()
+    codes = had.groupBy("_patient_key").agg(F.sort_array(F.collect_list("CODE")).alias("_codes"))
+    firsts = codes.select("_codes", F.posexplode("_codes").alias("_at", "CODE_A"))
+    later = F.slice("_codes", F.col("_at") + 2, F.size("_codes"))
+    pairs = (firsts.select("CODE_A", F.explode(later).alias("CODE_B")).groupBy("CODE_A", "CODE_B")
+             .agg(F.count(F.lit(1)).alias("PATIENTS_BOTH")))
+    sizes = had.groupBy("CODE").agg(F.count(F.lit(1)).alias("_n"))
+    total = codes.agg(F.count(F.lit(1)).alias("_total"))
+    out = (pairs.join(sizes.select(F.col("CODE").alias("CODE_A"), F.col("_n").alias("PATIENTS_A")), "CODE_A")
+           .join(sizes.select(F.col("CODE").alias("CODE_B"), F.col("_n").alias("PATIENTS_B")), "CODE_B"))
+    lift = (F.col("PATIENTS_BOTH").cast("double") * total.scalar()
+            / (F.col("PATIENTS_A").cast("double") * F.col("PATIENTS_B")))
+    return out.select("CODE_A", "CODE_B", "PATIENTS_BOTH", "PATIENTS_A", "PATIENTS_B", lift.alias("LIFT"))
 
 
 # ---------------------------------------------------------------------------- run functions
@@ -136,6 +150,15 @@ def run_conditions_by_encounter_class(spark: SparkSession, tables_dir: str) -> D
     return conditions_by_encounter_class(s.conditions, s.encounters)
 
 
+def run_costs_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = silver_from(spark, tables_dir)
+    return costs_by_condition(s.conditions, s.encounters)
+
+
+def run_conditions_occurring_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conditions_occurring_together(silver_from(spark, tables_dir).conditions)
+
+
 def run_condition_prevalence_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = silver_from(spark, tables_dir)
     return condition_prevalence_by_state(s.conditions, s.patients)
@@ -219,3 +242,22 @@ SELECT * FROM (
     AS PATIENT_RANK FROM g
 ) WHERE PATIENT_RANK <= 20 ORDER BY PATIENT_RANK
 """
+
+COSTS_BY_CONDITION_SQL = SILVER_TABLES_SQL + """, recorded AS (
+  SELECT DISTINCT DESCRIPTION AS CONDITION_NAME, rtrim(CODE, ' ') AS CODE, lower(rtrim(ENCOUNTER, ' ')) AS visit
+  FROM silver_conditions
+)
+SELECT CONDITION_NAME, CODE, count(*) AS ENCOUNTER_COUNT, avg(TOTAL_CLAIM_COST) AS AVG_TOTAL_CLAIM_COST,
+  sum(TOTAL_CLAIM_COST) AS TOTAL_CLAIM_COST, sum(PAYER_COVERAGE) AS TOTAL_PAYER_COVERAGE,
+  sum(TOTAL_CLAIM_COST - PAYER_COVERAGE) AS TOTAL_UNCOVERED_COST
+FROM recorded JOIN silver_encounters e ON visit = lower(rtrim(e.Id, ' ')) GROUP BY ALL
+"""
+
+CONDITIONS_OCCURRING_TOGETHER_SQL = SILVER_TABLES_SQL + """, had AS (
+  SELECT DISTINCT lower(rtrim(PATIENT, ' ')) AS patient, rtrim(CODE, ' ') AS code FROM silver_conditions WHERE CODE IS NOT NULL
+), sizes AS (SELECT code, count(*) AS n FROM had GROUP BY code)
+SELECT a.code AS CODE_A, b.code AS CODE_B, count(*) AS PATIENTS_BOTH, any_value(x.n) AS PATIENTS_A, any_value(y.n) AS PATIENTS_B,
+  count(*)::DOUBLE * (SELECT count(DISTINCT patient) FROM had) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS LIFT
+FROM had a JOIN had b ON a.patient = b.patient AND a.code < b.code JOIN sizes x ON x.code = a.code JOIN sizes y ON y.code = b.code
+GROUP BY a.code, b.code
+"""

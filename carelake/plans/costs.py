@@ -7,7 +7,7 @@ rows to the dimensions, then sums again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import age_band, id_key, month_label, wall_clock_minutes
@@ -42,6 +42,50 @@ def costs_by_patient_demographics(encounters: DataFrame, patients: DataFrame) ->
                     M.TOTAL_UNCOVERED_COST()))
 
 
+def _micros(time: Column) -> Column:
+    """Wall-clock microseconds since 1970, the same in every session time zone."""
+    minutes = F.datediff(time, F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
+def readmissions_by_facility(encounters: DataFrame, organizations: DataFrame, days: int = 30) -> DataFrame:
+    """Per facility name, inpatient stays and those followed by another stay of the patient within `days` days."""
+    begin, end = _micros(F.col("START")), _micros(F.col("STOP"))
+    stays = (encounters.where("ENCOUNTERCLASS = 'Inpatient' and STOP >= START")
+             .select(id_key("PATIENT").alias("_patient_key"), id_key("ORGANIZATION").alias("_org_key"),
+                     begin.alias("_begin"), end.alias("_end")).distinct())
+    # Each stay is met twice in its patient's time line: where it begins, and where it ends and looks ahead.
+    marks = stays.withColumn("_mark", F.explode(F.array(F.struct(F.col("_begin").alias("at"), F.lit(1).alias("begins")),
+                                                        F.struct(F.col("_end").alias("at"), F.lit(0).alias("begins")))))
+    marks = marks.withColumn("_at", F.col("_mark.at"))
+    ahead = Window.partitionBy("_patient_key").orderBy("_at").rangeBetween(0, days * 86_400_000_000)
+    itself = (F.col("_begin") == F.col("_end")).cast("int")
+    followed = (marks.withColumn("_next", F.sum("_mark.begins").over(ahead) - itself).where("_mark.begins = 0")
+                .groupBy("_org_key").agg(F.count(F.lit(1)).alias("_stays"), F.count_if(F.col("_next") > 0).alias("_again")))
+    names = organizations.select(id_key("Id").alias("_org_key"), F.col("NAME").alias("ORGANIZATION_NAME")).distinct()
+    out = (attach_dimension(followed, names, "_org_key").groupBy("ORGANIZATION_NAME")
+           .agg(F.sum("_stays").alias("STAY_COUNT"), F.sum("_again").alias("READMITTED_COUNT")))
+    return out.withColumn("READMISSION_RATE", F.col("READMITTED_COUNT") / F.col("STAY_COUNT"))
+
+
+def run_readmissions_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = silver_from(spark, tables_dir)
+    return readmissions_by_facility(s.encounters, s.organizations)
+
+
+READMISSIONS_BY_FACILITY_SQL = SILVER_TABLES_SQL + """, stays AS (
+  SELECT DISTINCT lower(rtrim(PATIENT, ' ')) AS patient, lower(rtrim(ORGANIZATION, ' ')) AS org, START AS s, STOP AS e
+  FROM silver_encounters WHERE ENCOUNTERCLASS = 'Inpatient' AND STOP >= START
+), numbered AS (SELECT *, row_number() OVER () AS id FROM stays), marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM numbered b WHERE b.patient = a.patient AND b.id <> a.id AND b.s >= a.e
+                    AND b.s <= a.e + INTERVAL 720 HOUR) AS again FROM numbered a
+), names AS (SELECT DISTINCT lower(rtrim(Id, ' ')) AS org, NAME FROM silver_organizations)
+SELECT NAME AS ORGANIZATION_NAME, count(*) AS STAY_COUNT, count(*) FILTER (again) AS READMITTED_COUNT,
+  count(*) FILTER (again) / count(*) AS READMISSION_RATE
+FROM marked LEFT JOIN names ON marked.org = names.org GROUP BY NAME
+"""
+
+
 def payer_cost_summary(encounters: DataFrame, payers: DataFrame) -> DataFrame:
     """Per payer name: visits, distinct patients, billed, covered and uncovered cost, covered fraction."""
     paired = paired_visit_partials(encounters, payers, None, [id_key("PATIENT").alias("_patient_key")],

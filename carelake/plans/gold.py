@@ -17,7 +17,7 @@ from carelake.functions import age_band, calendar_years, id_key, month_label
 from carelake.functions.money import cents, mean_from_cents
 from carelake.operators import measures as M
 from carelake.operators.cleaning import SILVER_TABLES_SQL
-from carelake.operators.dimensions import DEFAULT_MAX_BROADCAST_ROWS, attach_dimension
+from carelake.operators.dimensions import attach_dimension
 from carelake.plans.common import REPORTING_DATE, silver_from
 
 DEMOGRAPHIC_KEYS = ["GENDER", "RACE", "ETHNICITY", "MARITAL_STATUS", "AGE_GROUP", "STATE"]
@@ -60,8 +60,7 @@ def run_report_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- costs
 
 def paired_visit_partials(encounters: DataFrame, payers: DataFrame, organizations: DataFrame,
-                          keys: list[Column], *, with_payer: bool = True, with_organization: bool = True,
-                          max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                          keys: list[Column], *, with_payer: bool = True, with_organization: bool = True) -> DataFrame:
     """Visit measures pre-aggregated on `keys` and the folded payer and facility ids, then
     paired with every payer and facility row of a matching id (PAYER_NAME, OWNERSHIP,
     ORGANIZATION_NAME, ORGANIZATION_STATE; NULL without a match)."""
@@ -74,12 +73,12 @@ def paired_visit_partials(encounters: DataFrame, payers: DataFrame, organization
     if with_payer:
         payer_dim = payers.select(id_key("Id").alias("_payer_key"), F.col("NAME").alias("PAYER_NAME"),
                                   "OWNERSHIP")
-        facts = attach_dimension(facts, payer_dim, "_payer_key", max_broadcast_rows=max_broadcast_rows)
+        facts = attach_dimension(facts, payer_dim, "_payer_key")
     if with_organization:
         org_dim = organizations.select(id_key("Id").alias("_org_key"),
                                        F.col("NAME").alias("ORGANIZATION_NAME"),
                                        F.col("STATE").alias("ORGANIZATION_STATE"))
-        facts = attach_dimension(facts, org_dim, "_org_key", max_broadcast_rows=max_broadcast_rows)
+        facts = attach_dimension(facts, org_dim, "_org_key")
     return facts
 
 
@@ -104,8 +103,7 @@ def run_report_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- conditions
 
-def paired_condition_counts(conditions: DataFrame, patients: DataFrame, *,
-                            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def paired_condition_counts(conditions: DataFrame, patients: DataFrame) -> DataFrame:
     """Diagnoses counted per condition, code, status, start year and folded patient id, then
     paired with every silver patient of that id (GENDER and birth year; NULL without a match)."""
     facts = (conditions
@@ -115,7 +113,7 @@ def paired_condition_counts(conditions: DataFrame, patients: DataFrame, *,
              .agg(F.count(F.lit(1)).alias("_n")))
     people = patients.select(id_key("Id").alias("_patient_key"), "GENDER",
                              F.year("BIRTHDATE").alias("_birth_year"))
-    return attach_dimension(facts, people, "_patient_key", max_broadcast_rows=max_broadcast_rows)
+    return attach_dimension(facts, people, "_patient_key")
 
 
 def report_conditions(conditions: DataFrame, patients: DataFrame) -> DataFrame:
@@ -160,28 +158,34 @@ GROUP BY ALL"""
 
 
 def costs_view_sql(silver_db: str) -> str:
-    """Spark SQL of report_costs over stored silver."""
+    """Spark SQL of report_costs over stored silver: visits are summed per payer and facility id before the joins."""
     return f"""
-WITH v AS (
-  SELECT e.ENCOUNTERCLASS,
-    concat(lpad(CAST(year(e.START) AS STRING), 4, '0'), '-', lpad(CAST(month(e.START) AS STRING), 2, '0'))
+WITH visits AS (
+  SELECT ENCOUNTERCLASS,
+    concat(lpad(CAST(year(START) AS STRING), 4, '0'), '-', lpad(CAST(month(START) AS STRING), 2, '0'))
       AS ENCOUNTER_MONTH,
-    p.NAME AS PAYER_NAME, o.NAME AS ORGANIZATION_NAME,
-    CAST(rint(e.BASE_ENCOUNTER_COST * 100) AS BIGINT) AS b,
-    CAST(rint(e.TOTAL_CLAIM_COST * 100) AS BIGINT) AS c,
-    CAST(rint(e.PAYER_COVERAGE * 100) AS BIGINT) AS g
-  FROM {silver_db}.encounters e
-  LEFT JOIN {silver_db}.payers p ON lower(rtrim(e.PAYER)) = lower(rtrim(p.Id))
-  LEFT JOIN {silver_db}.organizations o ON lower(rtrim(e.ORGANIZATION)) = lower(rtrim(o.Id))
+    lower(rtrim(PAYER)) AS payer_key, lower(rtrim(ORGANIZATION)) AS org_key,
+    CAST(rint(BASE_ENCOUNTER_COST * 100) AS BIGINT) AS base,
+    CAST(rint(TOTAL_CLAIM_COST * 100) AS BIGINT) AS claim,
+    CAST(rint(PAYER_COVERAGE * 100) AS BIGINT) AS cover
+  FROM {silver_db}.encounters
+), sums AS (
+  SELECT ENCOUNTERCLASS, ENCOUNTER_MONTH, payer_key, org_key, count(1) AS n,
+    sum(base) AS base, count(base) AS base_n, sum(claim) AS claim, count(claim) AS claim_n,
+    sum(cover) AS cover, sum(claim - cover) AS uncovered
+  FROM visits GROUP BY ENCOUNTERCLASS, ENCOUNTER_MONTH, payer_key, org_key
 )
-SELECT ENCOUNTERCLASS, ENCOUNTER_MONTH, PAYER_NAME, ORGANIZATION_NAME,
-  count(1) AS ENCOUNTER_COUNT,
-  try_divide(CAST(sum(b) AS DOUBLE), CAST(count(b) AS DOUBLE) * 100) AS AVG_BASE_COST,
-  try_divide(CAST(sum(c) AS DOUBLE), CAST(count(c) AS DOUBLE) * 100) AS AVG_TOTAL_CLAIM_COST,
-  CAST(sum(c) AS DOUBLE) / 100 AS TOTAL_CLAIM_COST,
-  CAST(sum(g) AS DOUBLE) / 100 AS TOTAL_PAYER_COVERAGE,
-  CAST(sum(c - g) AS DOUBLE) / 100 AS TOTAL_UNCOVERED_COST
-FROM v GROUP BY ENCOUNTERCLASS, ENCOUNTER_MONTH, PAYER_NAME, ORGANIZATION_NAME"""
+SELECT s.ENCOUNTERCLASS, s.ENCOUNTER_MONTH, p.NAME AS PAYER_NAME, o.NAME AS ORGANIZATION_NAME,
+  sum(s.n) AS ENCOUNTER_COUNT,
+  try_divide(CAST(sum(s.base) AS DOUBLE), CAST(sum(s.base_n) AS DOUBLE) * 100) AS AVG_BASE_COST,
+  try_divide(CAST(sum(s.claim) AS DOUBLE), CAST(sum(s.claim_n) AS DOUBLE) * 100) AS AVG_TOTAL_CLAIM_COST,
+  CAST(sum(s.claim) AS DOUBLE) / 100 AS TOTAL_CLAIM_COST,
+  CAST(sum(s.cover) AS DOUBLE) / 100 AS TOTAL_PAYER_COVERAGE,
+  CAST(sum(s.uncovered) AS DOUBLE) / 100 AS TOTAL_UNCOVERED_COST
+FROM sums s
+LEFT JOIN {silver_db}.payers p ON s.payer_key = lower(rtrim(p.Id))
+LEFT JOIN {silver_db}.organizations o ON s.org_key = lower(rtrim(o.Id))
+GROUP BY s.ENCOUNTERCLASS, s.ENCOUNTER_MONTH, p.NAME, o.NAME"""
 
 
 def conditions_view_sql(silver_db: str) -> str:

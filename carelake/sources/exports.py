@@ -36,11 +36,6 @@ INT_PATTERN = r"^-?[0-9]+\z"
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason", "column_name"]
 
 
-def file_kind(file_name: Column) -> Column:
-    """The table a delivered file feeds: its name after the last '/', without '.csv'."""
-    return F.regexp_extract(file_name, r"([^/]+)\.csv\z", 1)
-
-
 def delivery_of(file_name: Column) -> Column:
     """The delivery folder of a file: its name up to the last '/'."""
     return F.regexp_extract(file_name, r"^(.*)/[^/]*\z", 1)

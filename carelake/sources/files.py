@@ -13,20 +13,27 @@ the same order; no copy of the data is stored.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.dimensions import attach_dimension
 
 
-def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv") -> DataFrame:
+def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv",
+                        delivery: str | None = None) -> DataFrame:
     """Lines of the files under `root` matching `pattern`; file_name is the path below root.
 
-    The text reader splits lines at LF, CRLF or CR, so no carriage return is left on a line.
+    With `delivery`, only that folder's .csv files are listed and read.  A line ends at a line feed only;
+    a carriage return before it stays in the line.
     """
     base = root.rstrip("/")
-    scanned = (spark.read.text(f"{base}/{pattern}")
-               .select(F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
+    if delivery is not None:
+        pattern = re.sub(r"([\\*?{}\[\]])", r"\\\1", delivery.strip("/")) + "/*.csv"
+    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    scanned = (spark.read.option("lineSep", "\n").text(f"{base}/{pattern}")
+               .select(path.alias("_path"), F.input_file_block_start().alias("_block"),
                        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
     blocks = scanned.groupBy("_path", "_block").agg(F.min("line_id").alias("_first"),
                                                     F.count(F.lit(1)).alias("_lines"))

@@ -29,11 +29,6 @@ class Layer:
         return [(name, self[name]) for name in TABLE_ORDER]
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Columns of a spec in its order and types (a no-op projection when they already agree)."""
-    return df.select([F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns])
-
-
 def read_bronze_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A bronze table stored as Parquet, read with its declared schema (no footer inference)."""
     spec = BRONZE[name]

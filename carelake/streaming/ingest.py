@@ -5,10 +5,10 @@ landing folder.  Each micro-batch is parsed with the same stateless rules as
 the batch readers (a line's header status comes from its own line_no) and
 written to two tables: typed rows to the bronze folder, rejected lines to
 the quarantine folder, each batch into its own `batch_id=N` partition.
-Writes use save mode "ignore", so a batch replayed after a crash (same id,
-same input files, as recorded in the checkpoint) is not written twice; the
-checkpoint records which landing files were read, so a restart loses
-nothing either.  No reject limit applies to a stream.  Batches are bounded
+A batch replayed after a crash (same id, same input files, as recorded in the
+checkpoint) overwrites its own partition, also a half-written one; the
+checkpoint records which landing files were read, so a restart neither loses
+nor repeats rows.  No reject limit applies to a stream.  Batches are bounded
 by `max_files_per_trigger`, which also bounds the memory of the cached batch.
 """
 
@@ -32,9 +32,9 @@ def _write_batch(bronze_dir: str, quarantine_dir: str):
         batch.persist()
         try:
             (batch.filter(F.col("is_accepted")).select("file_name", "line_no", *spec.names)
-             .write.mode("ignore").parquet(f"{bronze_dir}/batch_id={batch_id}"))
+             .write.mode("overwrite").parquet(f"{bronze_dir}/batch_id={batch_id}"))
             (batch.filter(~F.col("is_header") & ~F.col("is_accepted")).select(*REJECT_COLUMNS)
-             .write.mode("ignore").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
+             .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
     return write

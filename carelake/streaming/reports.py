@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,17 +67,20 @@ def _snapshot_dir(changes_dir: str) -> str:
     return changes_dir.rstrip("/") + "_snapshots"
 
 
+def _newest_snapshot(spark: SparkSession, changes_dir: str) -> int | None:
+    """Last batch of the newest snapshot whose write finished; a killed write leaves no success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{_snapshot_dir(changes_dir)}/upto=*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return max((int(f.getPath().getParent().getName().removeprefix("upto=")) for f in found or []), default=None)
+
+
 def _current_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The change log, reduced to the newest snapshot plus the batches written after it."""
     changes = spark.read.parquet(changes_dir)
-    try:
-        snapshots = spark.read.parquet(_snapshot_dir(changes_dir))
-    except AnalysisException:  # no snapshot written yet
-        return changes
-    upto = snapshots.agg(F.max("upto")).first()[0]
+    upto = _newest_snapshot(spark, changes_dir)
     if upto is None:
         return changes
-    base = snapshots.filter(F.col("upto") == upto).drop("upto")
+    base = spark.read.parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}")
     return base.unionByName(changes.filter(F.col("_batch") > upto))
 
 
@@ -88,7 +90,7 @@ def compact_changes(spark: SparkSession, changes_dir: str, keys: list[str], valu
     upto = latest.agg(F.max("_batch")).first()[0]
     if upto is not None:
         (latest.withColumn("_batch", F.lit(upto).cast("long"))
-         .write.mode("errorifexists").parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}"))
+         .write.mode("overwrite").parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}"))
     return upto
 
 

@@ -24,10 +24,23 @@ def test_files_read_back_as_numbered_lines(spark, tables, scratch):
         got_rows = {(r["file_name"], r["line_no"]): r["line"] for r in got.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    want = {(r["file_name"], r["line_no"]): r["line"].removesuffix("\r") for r in lines.collect()}
+    want = {(r["file_name"], r["line_no"]): r["line"] for r in lines.collect()}
     assert got_rows == want
     # The parsers give the same verdicts on files as on the line table.
     again = read_delivery_files(spark, root)
     assert read_export(again, "encounters").count() == read_export(lines, "encounters").count()
     assert export_rejects(again).select("file_name", "line_no", "reason").orderBy("file_name", "line_no").collect() \
         == export_rejects(lines).select("file_name", "line_no", "reason").orderBy("file_name", "line_no").collect()
+
+
+def test_only_the_wanted_delivery_is_read_also_with_a_space_in_its_name(spark, scratch):
+    root = scratch.removeprefix("file:")
+    for name in ("march 2025+a/payers.csv", "march 2025+a/notes.txt", "april/payers.csv"):
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", newline="") as fh:
+            fh.write("Id,NAME\r\n\nlast line")
+    got = read_delivery_files(spark, root, delivery="march 2025+a")
+    assert sorted((r["file_name"], r["line_no"], r["line"]) for r in got.collect()) == [
+        ("march 2025+a/payers.csv", 1, "Id,NAME\r"), ("march 2025+a/payers.csv", 2, ""),
+        ("march 2025+a/payers.csv", 3, "last line")]
+    assert len(got.inputFiles()) == 1

@@ -8,7 +8,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.jobs.loads import LoadFailed, bulk_load_bronze, load_bronze, load_silver, refresh, refresh_report
+from carelake.jobs.loads import (
+    LoadFailed,
+    bulk_load_bronze,
+    delivery_outcomes,
+    load_bronze,
+    load_silver,
+    refresh,
+    refresh_report,
+)
 from carelake.jobs.storage import Warehouse
 from carelake.jobs.views import publish_gold_views
 from carelake.schemas import BRONZE, TABLE_ORDER
@@ -160,3 +168,24 @@ def test_refresh_history_summarises_each_run(spark, wh):
     assert [(r["outcome"], r["failed_table"], r["bronze_tables_loaded"], r["silver_tables_loaded"]) for r in runs] \
         == [("loaded", None, 5, 5), ("failed", "bronze.conditions", 2, 0)]
     assert runs[0]["silver_rows_loaded"] == 7 and runs[0]["finished_at"] >= runs[0]["started_at"]
+
+
+def test_tables_replaced_before_a_crash_are_audited(spark, wh, monkeypatch):
+    replace = wh.point_table
+
+    def stop_at_conditions(layer, name, path):
+        if name == TABLE_ORDER[2]:
+            raise KeyboardInterrupt
+        replace(layer, name, path)
+
+    monkeypatch.setattr(wh, "point_table", stop_at_conditions)
+    with pytest.raises(KeyboardInterrupt):
+        load_bronze(wh, export_lines(spark, delivery()), "d1")
+    audited = {r["table_name"]: r["status"] for r in wh.read("ops", "load_audit").collect()}
+    assert audited == dict.fromkeys(TABLE_ORDER[:2], "loaded")
+
+
+def test_outcome_of_every_delivery(spark):
+    files = delivery("a") | delivery("b", bad_encounters=11) | delivery("c", skip=("conditions",))
+    found = {r["delivery"]: (r["outcome"], r["failed_table"]) for r in delivery_outcomes(export_lines(spark, files)).collect()}
+    assert found == {"a": ("loaded", None), "b": ("failed", "encounters"), "c": ("failed", "conditions")}

@@ -33,6 +33,9 @@ PAIRS = [
     (costs.run_costs_by_uncovered, costs.COSTS_BY_UNCOVERED_SQL),
     (costs.run_top_uncovered_cost_groups, costs.TOP_UNCOVERED_COST_GROUPS_SQL),
     (conditions.run_conditions_by_encounter_class, conditions.CONDITIONS_BY_ENCOUNTER_CLASS_SQL),
+    (conditions.run_costs_by_condition, conditions.COSTS_BY_CONDITION_SQL),
+    (conditions.run_conditions_occurring_together, conditions.CONDITIONS_OCCURRING_TOGETHER_SQL),
+    (costs.run_readmissions_by_facility, costs.READMISSIONS_BY_FACILITY_SQL),
     (conditions.run_condition_prevalence_by_state, conditions.CONDITION_PREVALENCE_BY_STATE_SQL),
     (conditions.run_active_conditions_per_patient, conditions.ACTIVE_CONDITIONS_PER_PATIENT_SQL),
     (conditions.run_condition_onsets_by_month, conditions.CONDITION_ONSETS_BY_MONTH_SQL),

@@ -78,3 +78,31 @@ def test_conditions_stream_counts_patients_once(spark, tables, scratch):
     silver = clean_all(read_bronze(spark, folder), LOADED_AT)
     got = conditions_report_from_changes(spark, changes, silver.patients)
     assert_same_rows(got, report_conditions(silver.conditions, silver.patients).toPandas())
+
+
+def test_a_half_written_batch_is_replaced_when_the_run_restarts(spark, tables, scratch):
+    lines = read_export_lines(spark, tables("sf0.001"))
+    landing, bronze, rejects = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/rejects"
+    lines.write.parquet(landing)
+    # What a killed first run leaves: the folder of its batch, without the rows.
+    for folder in (bronze, rejects):
+        spark.createDataFrame([], "file_name string").write.parquet(f"{folder}/batch_id=0")
+    start_encounter_ingest(spark, landing, bronze, rejects, f"{scratch}/ck").awaitTermination()
+    assert ingested_rows(spark, bronze).count() == read_export(lines, "encounters").count() > 0
+
+
+def test_a_half_written_snapshot_is_ignored_and_replaced(spark, tables, scratch):
+    folder = tables("sf0.001")
+    landing, changes = f"{scratch}/in", f"{scratch}/changes"
+    read_bronze_table(spark, folder, "encounters").write.parquet(landing)
+    start_costs_stream(spark, landing, changes, f"{scratch}/ck", loaded_at=LOADED_AT).awaitTermination()
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.read.parquet(changes).limit(1).write.parquet(f"{changes}_snapshots/upto=0")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    silver = clean_all(read_bronze(spark, folder), LOADED_AT)
+    expected = report_costs(silver.encounters, silver.payers, silver.organizations).toPandas()
+    assert_same_rows(costs_report_from_changes(spark, changes, silver.payers, silver.organizations), expected)
+    assert compact_costs_changes(spark, changes) == 0
+    assert_same_rows(costs_report_from_changes(spark, changes, silver.payers, silver.organizations), expected)
