@@ -86,7 +86,7 @@ def _write_audit(wh: Warehouse, rows: list[tuple]) -> None:
 
 # ---------------------------------------------------------------------------- bronze
 
-def _stage_file(wh: Warehouse, lines: DataFrame, kind: str, run_id: str) -> tuple[str, dict]:
+def stage_file(wh: Warehouse, lines: DataFrame, kind: str, run_id: str) -> tuple[str, dict]:
     """Parse one kind of file into a verdict-partitioned staging folder; return it and its counts.
 
     The counts are observed while the staging folder is written, so no second pass is needed.
@@ -106,7 +106,7 @@ def _stage_file(wh: Warehouse, lines: DataFrame, kind: str, run_id: str) -> tupl
 
 
 def read_staged(wh: Warehouse, path: str, kind: str) -> DataFrame:
-    """A staging folder written by _stage_file (empty when the file had no lines)."""
+    """A staging folder written by stage_file (empty when the file had no lines)."""
     schema = (f"file_name string, line_no int, line string, reason string, column_name string, "
               f"{BRONZE[kind].ddl()}, verdict string")
     return wh.spark.read.schema(schema).parquet(path)
@@ -133,11 +133,11 @@ def load_bronze(wh: Warehouse, export_lines: DataFrame, delivery: str, *, run_id
             continue
         try:
             file_lines = export_lines.filter(F.col("file_name") == f"{delivery}/{kind}.csv")
-            staged, counts = _stage_file(wh, file_lines, kind, run_id)
+            staged, counts = stage_file(wh, file_lines, kind, run_id)
             total = sum(counts.values())
             read, rejected = counts.get("accepted", 0) + counts.get("rejected", 0), counts.get("rejected", 0)
             if rejected:
-                wh.append("ops", "export_rejects", _reject_rows_any(wh, staged, kind, run_id))
+                wh.append("ops", "export_rejects", rejects_of_run(wh, staged, kind, run_id))
             if total == 0:
                 failed = ("MISSING_FILE", "58030", f"{delivery}/{kind}.csv was not delivered")
                 report.append((kind, "failed", None, 0, None))
@@ -344,7 +344,7 @@ def bulk_load_bronze(wh: Warehouse, export_lines: DataFrame, *, run_id: str | No
 
 def _bulk_load_kind(wh: Warehouse, kind_lines: DataFrame, kind: str, step: _Step, max_rejects: int) -> DataFrame:
     """Load all delivered files of one kind; returns the stored report, one row per file."""
-    staged, _ = _stage_file(wh, kind_lines, kind, step.run_id)
+    staged, _ = stage_file(wh, kind_lines, kind, step.run_id)
     per_file = (read_staged(wh, staged, kind).groupBy("file_name").agg(
         F.count(F.when(F.col("verdict") != "header", 1)).alias("rows_read"),
         F.count(F.when(F.col("verdict") == "rejected", 1)).alias("rows_rejected")))
@@ -364,7 +364,7 @@ def _bulk_load_kind(wh: Warehouse, kind_lines: DataFrame, kind: str, step: _Step
     path = wh.version_path("bronze", kind, step.run_id)
     kept.write.mode("errorifexists").parquet(path)
     wh.point_table("bronze", kind, path)
-    wh.append("ops", "export_rejects", _reject_rows_any(wh, staged, kind, step.run_id))
+    wh.append("ops", "export_rejects", rejects_of_run(wh, staged, kind, step.run_id))
     wh.append("ops", "load_audit", _file_audit_rows(per_file, step, max_rejects))
     return per_file
 
@@ -383,7 +383,7 @@ def _file_audit_rows(per_file: DataFrame, step: _Step, max_rejects: int) -> Data
                                        F.col("file_name"), F.col("rows_rejected"))).alias("error_message"))
 
 
-def _reject_rows_any(wh: Warehouse, staged: str, kind: str, run_id: str) -> DataFrame:
+def rejects_of_run(wh: Warehouse, staged: str, kind: str, run_id: str) -> DataFrame:
     return (read_staged(wh, staged, kind).filter(F.col("verdict") == "rejected")
             .select(F.lit(run_id).alias("run_id"), "file_name", "line_no", "line", "reason", "column_name"))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.jobs.direct import rebuild_tables
 from carelake.jobs.loads import (
     LoadFailed,
     audit_of_run,
@@ -97,3 +98,9 @@ def run_quarantine_export_rejects(spark: SparkSession, tables_dir: str) -> DataF
 def run_delivery_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of a bronze load for every delivery folder."""
     return delivery_outcomes(read_export_lines(spark, tables_dir))
+
+
+def run_create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tables created anew and filled by direct inserts, which the declared widths may refuse."""
+    bronze = read_bronze(spark, tables_dir)
+    return rebuild_tables(Warehouse.fresh(spark, "tables"), {n: bronze[n] for n in TABLE_ORDER})

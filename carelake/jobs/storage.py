@@ -66,9 +66,9 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} LOCATION '{self.root}/{layer}'")
         for name in TABLE_ORDER:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table('bronze', name)} "
-                           f"({BRONZE[name].ddl()}) USING parquet")
+                           f"({BRONZE[name].table_ddl()}) USING parquet")
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table('silver', name)} "
-                           f"({SILVER[name].ddl()}) USING parquet")
+                           f"({SILVER[name].table_ddl()}) USING parquet")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table('ops', 'load_audit')} ({AUDIT_SCHEMA}) USING parquet")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table('ops', 'export_rejects')} "
                        f"({REJECTS_SCHEMA}) USING parquet")
@@ -81,7 +81,7 @@ class Warehouse:
         spec = (BRONZE if layer == "bronze" else SILVER)[name]
         full = self.table(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        self.spark.sql(f"CREATE TABLE {full} ({spec.ddl()}) USING parquet "
+        self.spark.sql(f"CREATE TABLE {full} ({spec.table_ddl()}) USING parquet "
                        f"LOCATION '{self.version_path(layer, name, 'empty-' + new_run_id())}'")
 
     def read(self, layer: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each job is one filter and one projection: no shuffle, one generated code
 stage.  Rows missing a required key are dropped (a key of spaces is kept);
 repeated rows and repeated keys are kept; sensitive and unused columns are
 dropped; text is trimmed of outer spaces (U+0020 only) and codes decoded.
-Every row is stamped with the load time `loaded_at`.
+Every row is stamped with the load time `loaded_at`.  Columns named in `keep` come first, unchanged.
 """
 
 from __future__ import annotations
@@ -38,11 +38,11 @@ def _keyed(df: DataFrame, *keys: str) -> DataFrame:
     return df.filter(cond)
 
 
-def clean_patients(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def clean_patients(df: DataFrame, loaded_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed patients with names and places trimmed, codes decoded and the placeholder ZIP cleared."""
     zip_ = F.col("ZIP")
     return _keyed(df, "Id").select(
-        "Id", "BIRTHDATE", "DEATHDATE",
+        *keep, "Id", "BIRTHDATE", "DEATHDATE",
         F.trim("FIRST").alias("FIRST"), F.trim("LAST").alias("LAST"),
         decode("MARITAL", MARITAL_CODES).alias("MARITAL_STATUS"),
         F.trim("RACE").alias("RACE"), F.trim("ETHNICITY").alias("ETHNICITY"),
@@ -54,10 +54,10 @@ def clean_patients(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataF
     )
 
 
-def clean_encounters(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def clean_encounters(df: DataFrame, loaded_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Visits with both ids, the class in sentence case (or 'n/a') and the description trimmed."""
     return _keyed(df, "Id", "PATIENT").select(
-        "Id", "START", "STOP", "PATIENT", "ORGANIZATION", "PAYER",
+        *keep, "Id", "START", "STOP", "PATIENT", "ORGANIZATION", "PAYER",
         sentence_case_or_na("ENCOUNTERCLASS").alias("ENCOUNTERCLASS"),
         F.trim("DESCRIPTION").alias("DESCRIPTION"),
         "BASE_ENCOUNTER_COST", "TOTAL_CLAIM_COST", "PAYER_COVERAGE",
@@ -65,28 +65,28 @@ def clean_encounters(df: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
     )
 
 
-def clean_conditions(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def clean_conditions(df: DataFrame, loaded_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Diagnoses with patient and visit ids and the description trimmed; the coding system dropped."""
     return _keyed(df, "PATIENT", "ENCOUNTER").select(
-        "START", "STOP", "PATIENT", "ENCOUNTER", "CODE",
+        *keep, "START", "STOP", "PATIENT", "ENCOUNTER", "CODE",
         F.trim("DESCRIPTION").alias("DESCRIPTION"),
         load_time(loaded_at).alias("dwh_create_date"),
     )
 
 
-def clean_organizations(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def clean_organizations(df: DataFrame, loaded_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed facilities with name, city and state trimmed; address, location, phone and revenue dropped."""
     return _keyed(df, "Id").select(
-        "Id", F.trim("NAME").alias("NAME"), F.trim("CITY").alias("CITY"),
+        *keep, "Id", F.trim("NAME").alias("NAME"), F.trim("CITY").alias("CITY"),
         F.trim("STATE").alias("STATE"), "ZIP", "UTILIZATION",
         load_time(loaded_at).alias("dwh_create_date"),
     )
 
 
-def clean_payers(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def clean_payers(df: DataFrame, loaded_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed insurers with name and ownership trimmed, keeping the amounts and counts."""
     return _keyed(df, "Id").select(
-        "Id", F.trim("NAME").alias("NAME"), F.trim("OWNERSHIP").alias("OWNERSHIP"),
+        *keep, "Id", F.trim("NAME").alias("NAME"), F.trim("OWNERSHIP").alias("OWNERSHIP"),
         "AMOUNT_COVERED", "AMOUNT_UNCOVERED", "COVERED_ENCOUNTERS", "UNCOVERED_ENCOUNTERS",
         "UNIQUE_CUSTOMERS", load_time(loaded_at).alias("dwh_create_date"),
     )

@@ -2,7 +2,8 @@
 
 A spec lists columns in file order with their Spark type and, for text,
 the declared width in characters.  Bronze specs double as the parsing rules
-for delivered CSV files; silver widths are checked before a silver load.
+for delivered CSV files; silver widths are checked before a silver load, and
+the stored tables of both layers refuse longer text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+# Silver column that tells when a row was loaded.
+LOAD_TIME_COLUMN = "dwh_create_date"
+
 
 @dataclass(frozen=True)
 class Column:
@@ -49,6 +53,16 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{c.name}` {c.spark_type.simpleString()}" for c in self.columns)
 
+    def table_ddl(self) -> str:
+        """Columns of a stored table: text of its declared width, and a load time that defaults to the current time."""
+        def column(c: Column) -> str:
+            if c.kind == "string":
+                return f"`{c.name}` varchar({c.width})"
+            default = " DEFAULT localtimestamp()" if c.name == LOAD_TIME_COLUMN else ""
+            return f"`{c.name}` {c.spark_type.simpleString()}{default}"
+
+        return ", ".join(map(column, self.columns))
+
     def column(self, name: str) -> Column:
         return next(c for c in self.columns if c.name == name)
 
@@ -107,31 +121,31 @@ SILVER_PATIENTS = TableSpec("patients", (
     _s("Id", 50), _t("BIRTHDATE", "date"), _t("DEATHDATE", "date"), _s("FIRST", 50), _s("LAST", 50),
     _s("MARITAL_STATUS", 20), _s("RACE", 50), _s("ETHNICITY", 50), _s("GENDER", 10), _s("CITY", 50),
     _s("STATE", 50), _s("ZIP", 20), _t("HEALTHCARE_EXPENSES", "double"),
-    _t("HEALTHCARE_COVERAGE", "double"), _t("INCOME", "double"), _t("dwh_create_date", "timestamp"),
+    _t("HEALTHCARE_COVERAGE", "double"), _t("INCOME", "double"), _t(LOAD_TIME_COLUMN, "timestamp"),
 ))
 
 SILVER_ENCOUNTERS = TableSpec("encounters", (
     _s("Id", 50), _t("START", "timestamp"), _t("STOP", "timestamp"), _s("PATIENT", 50),
     _s("ORGANIZATION", 50), _s("PAYER", 50), _s("ENCOUNTERCLASS", 20), _s("DESCRIPTION", 200),
     _t("BASE_ENCOUNTER_COST", "double"), _t("TOTAL_CLAIM_COST", "double"),
-    _t("PAYER_COVERAGE", "double"), _t("dwh_create_date", "timestamp"),
+    _t("PAYER_COVERAGE", "double"), _t(LOAD_TIME_COLUMN, "timestamp"),
 ))
 
 SILVER_CONDITIONS = TableSpec("conditions", (
     _t("START", "date"), _t("STOP", "date"), _s("PATIENT", 50), _s("ENCOUNTER", 50), _s("CODE", 50),
-    _s("DESCRIPTION", 200), _t("dwh_create_date", "timestamp"),
+    _s("DESCRIPTION", 200), _t(LOAD_TIME_COLUMN, "timestamp"),
 ))
 
 SILVER_ORGANIZATIONS = TableSpec("organizations", (
     _s("Id", 50), _s("NAME", 200), _s("CITY", 50), _s("STATE", 50), _s("ZIP", 20),
-    _t("UTILIZATION", "int"), _t("dwh_create_date", "timestamp"),
+    _t("UTILIZATION", "int"), _t(LOAD_TIME_COLUMN, "timestamp"),
 ))
 
 SILVER_PAYERS = TableSpec("payers", (
     _s("Id", 50), _s("NAME", 100), _s("OWNERSHIP", 50), _t("AMOUNT_COVERED", "double"),
     _t("AMOUNT_UNCOVERED", "double"), _t("COVERED_ENCOUNTERS", "int"),
     _t("UNCOVERED_ENCOUNTERS", "int"), _t("UNIQUE_CUSTOMERS", "int"),
-    _t("dwh_create_date", "timestamp"),
+    _t(LOAD_TIME_COLUMN, "timestamp"),
 ))
 
 # Load order of both layers.

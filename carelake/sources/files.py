@@ -14,6 +14,7 @@ the same order; no copy of the data is stored.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,3 +48,12 @@ def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv"
     return numbered.select(
         "line_id", name.alias("file_name"),
         (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
+
+
+def list_delivery_files(spark: SparkSession, root: str) -> DataFrame:
+    """file_name (folder/name) of every file in the delivery folders under `root`.
+
+    Taken from the listing that Spark makes of the folders: a scan passes over empty files.
+    """
+    found = spark.read.text(f"{root.rstrip('/')}/*/*").inputFiles()
+    return spark.createDataFrame([("/".join(unquote(path).split("/")[-2:]),) for path in found], "file_name string")
