@@ -81,9 +81,9 @@ def decoder(lengths: np.ndarray):
     """Function from (bytes, bit offsets, number of ids) back to the ids."""
     symbols, _ = _canonical(lengths)
     room = 1 << (MAX_BITS - lengths[symbols].astype(np.int64))
-    symbol_of = np.zeros(1 << MAX_BITS, np.uint32)
-    symbol_of[:room.sum()] = np.repeat(symbols, room)
-    size_of = lengths[symbol_of].astype(np.int64)
+    # By the next MAX_BITS bits: the symbol, and below it the size of its code in five bits.
+    table = np.zeros(1 << MAX_BITS, np.uint32)
+    table[:room.sum()] = np.repeat(symbols << 5 | lengths[symbols], room)
 
     def decode(data: bytes, checkpoints: np.ndarray, number: int) -> np.ndarray:
         raw = np.frombuffer(data + bytes(4), np.uint8).astype(np.uint32)
@@ -92,8 +92,8 @@ def decoder(lengths: np.ndarray):
         ids = np.empty((min(LANE, number), len(at)), np.uint32)
         for step in range(len(ids)):
             window = three[np.minimum(at >> 3, last)] >> (8 - (at & 7)).astype(np.uint32) & 0xFFFF
-            ids[step] = symbol_of[window]
-            at += size_of[window]
-        return ids.T.ravel()[:number]
+            ids[step] = found = table[window]
+            at += found & 31
+        return (ids >> 5).T.ravel()[:number]
 
     return decode

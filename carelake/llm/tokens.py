@@ -4,18 +4,36 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-# Words whose ids a worker keeps, about 150 bytes each.
-KEPT_WORDS = 400_000
+# Words and parts of words whose ids a worker keeps, about 150 bytes each; those longer than KEPT_LENGTH are encoded anew.
+KEPT_WORDS, KEPT_PIECES, KEPT_LENGTH = 1_000_000, 100_000, 100
 _WORD_START = re.compile(r" (?=\S)")
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZäöüßáéíóúñàâæçèêëîïôùûœÄÖÜÁÉÍÓÚÑÀÂÆÇÈÊËÎÏÔÙÛŒ"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)(?:\n([{_LETTERS}]+)([.,]?))?")
+_MARKS = re.escape(string.punctuation.replace("'", ""))
+# Words of letters and marks, maybe on several lines, and the pieces that splitters make of them.
+_PLAIN_WORD = re.compile(f"[{_LETTERS}{_MARKS}]+(?:\n[{_LETTERS}{_MARKS}]+)*")
+_PLAIN_PIECE = re.compile(f"[{_LETTERS}]+|[{_MARKS}]+|\n")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 
 
+class _Kept(dict):
+    """Results of a function by text, up to `most` of them."""
+
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        self._make, self._most = make, most
+
+    def __missing__(self, text: str) -> bytes:
+        found = self._make(text)
+        if len(self) < self._most and len(text) <= KEPT_LENGTH:
+            self[text] = found
+        return found
+
+
 class WordEncoder:
     """Encodes texts as the tokenizer would, word by word.
 
@@ -33,8 +51,8 @@ class WordEncoder:
         self._normalize = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str
         self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._model = self._tokenizer.model
-        self._words: dict[str, bytes] = {}  # ids of words that follow a space
-        self._pieces: dict[str, bytes] = {}
+        self._words = _Kept(self._spaced_word, KEPT_WORDS)
+        self._pieces = _Kept(self._piece, KEPT_PIECES)
         # How the splitter writes a letter, and the space before a word.
         self._letters = {ord(c): self._split_word(c)[0] for c in _LETTERS}
         self._line_end = b"".join(map(self._piece, self._split_word("a\nb")[1:-1]))
@@ -44,30 +62,18 @@ class WordEncoder:
         return [piece for piece, _ in self._split(self._normalize(word) if self._normalize else word)]
 
     def _piece(self, piece: str) -> bytes:
-        found = self._pieces.get(piece)
-        if found is None:
-            found = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(piece)])
-            if len(self._pieces) >= KEPT_WORDS // 2:
-                self._pieces.clear()
-            self._pieces[piece] = found
-        return found
+        """Ids of a piece that the splitter made."""
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(piece)])
 
     def _spaced_word(self, word: str) -> bytes:
         """Ids of a word that follows a space, by the tokenizer's own splitter and model."""
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain:  # a piece of letters, maybe a mark, and maybe the same again on the next line
-            found = self._piece(self._space + plain[1].translate(self._letters))
-            if plain[2]:
-                found += self._piece(plain[2])
-            if plain[3]:
-                found += self._line_end + self._piece(plain[3].translate(self._letters))
-                if plain[4]:
-                    found += self._piece(plain[4])
-        else:
-            found = b"".join(map(self._piece, self._split_word(" " + word)))
-        if len(self._words) < KEPT_WORDS:
-            self._words[word] = found
-        return found
+        if not _PLAIN_WORD.fullmatch(word):
+            return b"".join(map(self._pieces.__getitem__, self._split_word(" " + word)))
+        first, *rest = _PLAIN_PIECE.findall(word)
+        if not rest:
+            return self._piece(self._space + word.translate(self._letters))
+        return self._words[first] + b"".join([self._line_end if piece == "\n" else self._pieces[piece.translate(self._letters)]
+                                              for piece in rest])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -78,10 +84,7 @@ class WordEncoder:
             return np.array(ids, dtype="<u4").tobytes()
         # A space belongs to the word after it: split at single spaces, or by pattern where white space runs.
         first, *rest = text.split(" ") if not _SPACE_RUN.search(text) else _WORD_START.split(text)
-        found = list(map(self._words.get, rest))
-        if None in found:
-            found = [self._spaced_word(w) if ids is None else ids for w, ids in zip(rest, found)]
-        return b"".join(map(self._piece, self._split_word(first))) + b"".join(found)
+        return b"".join(map(self._pieces.__getitem__, self._split_word(first))) + b"".join(map(self._words.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
