@@ -26,7 +26,7 @@ from carelake.llm.tokens import tokenizer_text, word_encoder
 # A block ends with the document that brings it to this number of ids.
 BLOCK_IDS = 1 << 18
 
-_BLOCK = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary"
+_BLOCK = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary, counts binary"
 _INDEX = ("part int, block int, doc_ids array<long>, lengths array<long>, file string, offset long, size long, "
           "checkpoints binary")
 
@@ -39,28 +39,44 @@ class TokenArchive(NamedTuple):
     lengths: np.ndarray
 
 
+def _added(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sum of two arrays of counts by id, which may end at different ids."""
+    total = np.zeros(max(len(a), len(b)), np.int64)
+    total[:len(a)] += a
+    total[:len(b)] += b
+    return total
+
+
 def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Blocks of ids of whole documents, each followed by `end_id`; parts and blocks ascend with doc_id."""
+    """Blocks of ids of whole documents, each followed by `end_id`; parts and blocks ascend with doc_id.
+
+    The last block of a part also holds how often each id occurs in the part.
+    """
     tokenizer, end = tokenizer_text(tokenizer_path), end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_encoder(tokenizer).encode
         held: list[tuple[int, bytes]] = []
         size = block = 0
+        counts = np.zeros(0, np.int64)
 
-        def row() -> pd.DataFrame:
+        def row(last: bool) -> pd.DataFrame:
+            nonlocal counts
+            ids = b"".join(i for _, i in held)
+            counts = _added(counts, np.bincount(np.frombuffer(ids, "<u4")))
             return pd.DataFrame({"part": [part], "block": [block], "doc_ids": [[d for d, _ in held]],
-                                 "lengths": [[len(i) // 4 for _, i in held]], "ids": [b"".join(i for _, i in held)]})
+                                 "lengths": [[len(i) // 4 for _, i in held]], "ids": [ids],
+                                 "counts": [counts.tobytes() if last else None]})
 
         for batch in batches:
             for part, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"]):
-                held.append((doc_id, encode(text) + end))
-                size += len(held[-1][1]) // 4
                 if size >= BLOCK_IDS:
-                    yield row()
+                    yield row(last=False)
                     held, size, block = [], 0, block + 1
+                held.append((doc_id, encode(text) + end))
+                size += len(held[-1][1]) // 4
         if held:
-            yield row()
+            yield row(last=True)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("part", F.spark_partition_id()).mapInPandas(blocks, _BLOCK)
@@ -78,14 +94,13 @@ def write_archive(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-                own[:len(total)] += total
-                total = own
+            for counts in batch["counts"]:
+                total = _added(total, np.frombuffer(counts, np.int64))
         yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[np.flatnonzero(total)]})
 
     # One row for each id of the vocabulary at most.
-    counts = blocks.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = (blocks.where("counts is not null").select("counts").mapInPandas(count, "id long, n long")
+              .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     total[counts["id"].to_numpy(dtype=np.int64)] = counts["n"]
     lengths = code_lengths(total)
@@ -111,7 +126,7 @@ def write_archive(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
             out.close()
         yield pd.DataFrame(rows, columns=["part", "block", "doc_ids", "lengths", "file", "offset", "size", "checkpoints"])
 
-    blocks.mapInPandas(write, _INDEX).write.option("compression", "zstd").parquet(f"{folder}/index")
+    blocks.drop("counts").mapInPandas(write, _INDEX).write.option("compression", "zstd").parquet(f"{folder}/index")
     return open_archive(spark, folder)
 
 
