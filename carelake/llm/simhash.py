@@ -93,7 +93,8 @@ def close_fingerprints(marks: DataFrame, max_distance: int = 3) -> DataFrame:
              .select("a", "b"))
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(a[:, None] ^ b[None, :]) <= max_distance
+        # bitwise_count takes the absolute value of signed numbers, so the bits are read as unsigned.
+        return np.bitwise_count(a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None, :]) <= max_distance
 
     dense = forest_of_close_rows(large, ["choice", "bits"], "fingerprint", near)
     return pairs.unionByName(dense).distinct()

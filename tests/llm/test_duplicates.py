@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -102,6 +103,18 @@ def test_groups_equal_brute_force_also_in_crowded_buckets(spark, documents, monk
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("joined_bucket", [1, 32])
+def test_the_highest_bit_counts_like_any_other(spark, monkeypatch, joined_bucket):
+    monkeypatch.setattr(simhash, "JOINED_BUCKET", joined_bucket)
+    half = [0, 0b11]
+    other = [1 << 63 | 1 << 20, 1 << 63 | 1 << 20 | 0b11 << 40]  # only its first is close to the half above: bits 63 and 20
+    marks = [*half, *other, 0b1111 << 60]  # the last differs from 0 in four bits
+    signed = [m - (1 << 64) if m >> 63 else m for m in marks]
+    edges = simhash.close_fingerprints(spark.createDataFrame([(m,) for m in signed], "fingerprint long"))
+    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert {m: found.get(m, m) for m in signed} == {**dict.fromkeys(signed[:4], min(signed[:4])), signed[4]: signed[4]}
+
+
 def test_imatch_tells_an_edited_text_from_another(documents):
     rng = random.Random(4)
     terms = [f"term{i}" for i in range(400)]
