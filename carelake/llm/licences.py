@@ -1,7 +1,8 @@
 """Which licence every file of a source tree is under.
 
 A file's own licence is the template most similar to one of its lines or paragraphs, by
-the cosine of sparse TF-IDF vectors.  Files without one take that of the nearest folder
+the cosine of sparse TF-IDF vectors.  Reserved rights count where no licence is named, since
+licences' own notices often begin with them.  Files without one take that of the nearest folder
 above them with a licence file, found by joining each folder's ancestors.
 """
 
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from carelake.llm.shared import stored
 
+RESERVED = "All-Rights-Reserved"
 # Usual wording of notices and of the licences' first sentences.
 TEMPLATES = [
+    (RESERVED, "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."),
@@ -77,14 +80,15 @@ class LicenceMatcher:
         paragraphs = re.split(r"\n\s*\n", text)
         passages = dict.fromkeys(p for par in paragraphs for p in (*par.split("\n"), par)
                                  if any(word in p.lower() for word in self._needed))
-        found = (0.0, "", "")
+        found = (False, 0.0, None, None)
         for passage in passages:
             unit = self._unit(Counter(_TERM.findall(passage.lower())))
             for name, template in self._templates:
                 likeness = sum(w * unit[t] for t, w in template.items() if t in unit)
-                if likeness > found[0] + 1e-12:
-                    found = likeness, name, passage
-        return (found[1], found[0], found[2]) if found[0] >= self._least else (None, None, None)
+                grants = name != RESERVED
+                if likeness >= self._least and (grants, likeness - 1e-12) > found[:2]:
+                    found = grants, likeness, name, passage
+        return (found[2], found[1], found[3]) if found[2] else (None, None, None)
 
 
 def with_own_licence(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,

@@ -95,6 +95,15 @@ def test_licence_is_own_or_from_the_nearest_folder(spark):
         ("a/y.py", "MIT", "LICENSE"), ("a/b/z.py", "MIT", "a/b/z.py"), ("ab/w.py", "MIT", "LICENSE"), ("None", "None", "None")])
 
 
+def test_reserved_rights_override_the_folder_but_not_a_licence_beside_them(spark):
+    bsd = next(text for name, text in TEMPLATES if name == "BSD")
+    rows = [("LICENSE", "Released under the MIT License."), ("own.txt", "prose\nAll rights reserved.\nprose"),
+            ("bsd.c", f"All rights reserved.\n\n{bsd}"), ("plain.txt", "prose on the rights of way")]
+    found = {r["path"]: (r["licence"], r["licence_from"]) for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"LICENSE": ("MIT", "LICENSE"), "own.txt": ("All-Rights-Reserved", "own.txt"),
+                     "bsd.c": ("BSD", "bsd.c"), "plain.txt": ("MIT", "LICENSE")}
+
+
 def test_every_template_matches_itself_and_prose_matches_none():
     matcher = LicenceMatcher(TEMPLATES, 0.8)
     assert all(matcher.best(f"intro\n{text}\nend")[0] == name for name, text in TEMPLATES)
