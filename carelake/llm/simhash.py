@@ -100,6 +100,14 @@ def close_fingerprints(marks: DataFrame, max_distance: int = 3) -> DataFrame:
     return pairs.unionByName(dense).distinct()
 
 
+def _components(marked: DataFrame, row: str, max_distance: int) -> DataFrame:
+    """(fingerprint, component, first) per distinct fingerprint of `marked`; first is its smallest `row`."""
+    nodes = marked.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    roots = connected_components(close_fingerprints(nodes, max_distance))
+    labelled = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, fingerprint and component_id.
 
@@ -108,11 +116,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     marked = stored(with_fingerprint(docs.select("doc_id", "text"), shingle_words)
                     .select("doc_id", "fingerprint"), "simhash-fingerprints")
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(close_fingerprints(nodes, max_distance))
-    labelled = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labelled = _components(marked, "doc_id", max_distance)
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = labelled.join(firsts, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -120,8 +125,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The rows of `docs` that stand for their group: one document per component, all columns kept.
 
-    Rows that repeat the doc_id of a kept document are reduced to one of them.
+    The smallest doc_id of a component is kept, a null one only where there is no other.  Rows are told
+    apart by doc_id and text, so different texts are kept also where they share a doc_id or have none.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    marked = stored(with_fingerprint(docs.select("doc_id", "text"), shingle_words)
+                    .select(row.alias("row"), "fingerprint"), "simhash-fingerprints")
+    kept = _components(marked, "row", max_distance).groupBy("component").agg(F.min("first").alias("_simhash_row"))
+    row = row.cast(marked.schema["row"].dataType)  # of one type on both sides, the texts are shuffled once
+    return (docs.withColumn("_simhash_row", row).join(kept, "_simhash_row", "left_semi")
+            .dropDuplicates(["_simhash_row"]).select(docs.columns))

@@ -115,6 +115,14 @@ def test_the_highest_bit_counts_like_any_other(spark, monkeypatch, joined_bucket
     assert {m: found.get(m, m) for m in signed} == {**dict.fromkeys(signed[:4], min(signed[:4])), signed[4]: signed[4]}
 
 
+def test_different_texts_stay_where_ids_are_null_or_shared(documents):
+    rng = random.Random(7)
+    a, b, c, d, e = (" ".join(f"word{rng.randint(0, 999)}" for _ in range(50)) for _ in range(5))
+    docs = documents((None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, e), (None, e), (3, c), (None, None))
+    kept = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (2, e), (None, None)], key=str)
+
+
 def test_imatch_tells_an_edited_text_from_another(documents):
     rng = random.Random(4)
     terms = [f"term{i}" for i in range(400)]
