@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from carelake.llm import (
     mixing,
     packing,
+    piece_codec,
+    resampling,
     simhash,
     token_archive,
     token_counts,
@@ -82,3 +84,20 @@ def run_web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, index = web_archive.write_archive(_table(spark, tables_dir, "pages"))
     found = web_archive.read_records(folder, index, payloads=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_importance_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of all documents, of 20 words or more, that is most like the benchmark texts, with some noise."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = resampling.with_score(docs, _table(spark, tables_dir, "benchmark"), seed=2024).drop("text")
+    return resampling.draw(scored, percent=10, min_features=20)
+
+
+def run_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded with a sentencepiece model and decoded again: length and digests of ids and text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_codec.with_piece_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    decoded = piece_codec.with_decoded_text(encoded, model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
