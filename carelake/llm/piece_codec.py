@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words whose ids a worker keeps; when there are more, it forgets them all and goes on.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 # Texts are encoded in groups of about so many characters, which bounds the arrays of a round.
-GROUP_CHARS = 1 << 21
+GROUP_CHARS = 1 << 20
 _SPACE_RUN = re.compile(r"  | $")
 _WORD = re.compile(r" ( *[^ ]*)")
 _NO_RANK = np.iinfo(np.int64).max
