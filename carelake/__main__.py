@@ -16,7 +16,7 @@ from carelake.jobs import loads
 from carelake.jobs.storage import Warehouse
 from carelake.jobs.views import publish_gold_views
 from carelake.plans import conditions, costs, demographics, gold, quality
-from carelake.sources.files import read_delivery_files
+from carelake.sources.files import list_delivery_files, read_delivery_files
 
 REPORT_MODULES = (gold, costs, conditions, demographics, quality)
 
@@ -56,10 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     wh = Warehouse(spark, args.warehouse, prefix=args.prefix)
     wh.create()
     try:
-        if args.command == "refresh":
-            result = loads.refresh(wh, read_delivery_files(spark, args.deliveries, delivery=args.delivery), args.delivery)
-        elif args.command == "load-bronze":
-            result = loads.load_bronze(wh, read_delivery_files(spark, args.deliveries, delivery=args.delivery), args.delivery)
+        if args.command in ("refresh", "load-bronze"):
+            load = loads.refresh if args.command == "refresh" else loads.load_bronze
+            result = load(wh, read_delivery_files(spark, args.deliveries, delivery=args.delivery), args.delivery,
+                          files=list_delivery_files(spark, args.deliveries, args.delivery))
         elif args.command == "load-silver":
             result = loads.load_silver(wh)
         else:

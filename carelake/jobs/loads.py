@@ -119,11 +119,18 @@ def _empty_version(wh: Warehouse, layer: str, name: str, run_id: str) -> str:
     return path
 
 
-def load_bronze(wh: Warehouse, export_lines: DataFrame, delivery: str, *, run_id: str | None = None,
-                max_rejects: int = MAX_REJECTS) -> DataFrame:
-    """Refresh the five bronze tables from one delivery folder; returns the per-file report."""
+def load_bronze(wh: Warehouse, export_lines: DataFrame, delivery: str, *, files: DataFrame | None = None,
+                run_id: str | None = None, max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Refresh the five bronze tables from one delivery folder; returns the per-file report.
+
+    `files` names the delivered files (file_name), so that an empty one, which has no lines, loads as an
+    empty table.  Without it a file without lines counts as not delivered.
+    """
     run_id = run_id or new_run_id()
     delivery = delivery.rstrip("/")
+    names = {kind: f"{delivery}/{kind}.csv" for kind in TABLE_ORDER}
+    delivered = set() if files is None else {
+        r["file_name"] for r in files.where(F.col("file_name").isin(*names.values())).distinct().collect()}
     report, failed = [], None
     for kind in TABLE_ORDER:
         step = _Step(run_id, "bronze", kind)
@@ -132,19 +139,19 @@ def load_bronze(wh: Warehouse, export_lines: DataFrame, delivery: str, *, run_id
             _write_audit(wh, [step.audit_row("skipped", None, None)])
             continue
         try:
-            file_lines = export_lines.filter(F.col("file_name") == f"{delivery}/{kind}.csv")
+            file_lines = export_lines.filter(F.col("file_name") == names[kind])
             staged, counts = stage_file(wh, file_lines, kind, run_id)
             total = sum(counts.values())
             read, rejected = counts.get("accepted", 0) + counts.get("rejected", 0), counts.get("rejected", 0)
             if rejected:
                 wh.append("ops", "export_rejects", rejects_of_run(wh, staged, kind, run_id))
-            if total == 0:
-                failed = ("MISSING_FILE", "58030", f"{delivery}/{kind}.csv was not delivered")
+            if total == 0 and names[kind] not in delivered:
+                failed = ("MISSING_FILE", "58030", f"{names[kind]} was not delivered")
                 report.append((kind, "failed", None, 0, None))
                 outcome = step.audit_row("failed", None, 0, failed)
             elif rejected > max_rejects:
                 failed = ("TOO_MANY_REJECTS", "22000",
-                          f"{delivery}/{kind}.csv has {rejected} rejected lines (limit {max_rejects})")
+                          f"{names[kind]} has {rejected} rejected lines (limit {max_rejects})")
                 report.append((kind, "failed", read, 0, rejected))
                 outcome = step.audit_row("failed", read, 0, failed)
             else:
@@ -221,17 +228,17 @@ def load_silver(wh: Warehouse, bronze: dict[str, DataFrame] | None = None, *,
 
 # ---------------------------------------------------------------------------- refresh
 
-def refresh(wh: Warehouse, export_lines: DataFrame, delivery: str, *,
+def refresh(wh: Warehouse, export_lines: DataFrame, delivery: str, *, files: DataFrame | None = None,
             loaded_at: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Bronze load of one delivery, then (if no file failed) the silver load.
 
     Returns ten rows (layer, table_name, status, row_count); raises LoadFailed
-    carrying them when a table failed.  Gold views read silver directly.
+    carrying them when a table failed.  `files` is as in `load_bronze`.  Gold views read silver directly.
     """
     run_id = run_id or new_run_id()
     error = None
     try:
-        bronze = load_bronze(wh, export_lines, delivery, run_id=run_id)
+        bronze = load_bronze(wh, export_lines, delivery, files=files, run_id=run_id)
     except BronzeLoadFailed as exc:
         bronze, error = exc.report, exc
         skipped = [(_Step(run_id, "silver", n).audit_row("skipped", None, None)) for n in TABLE_ORDER]

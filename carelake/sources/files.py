@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from carelake.operators.dimensions import attach_dimension
 
 
+def _literal(folder: str) -> str:
+    """A path pattern that only `folder` matches."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", folder.strip("/"))
+
+
 def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv",
                         delivery: str | None = None) -> DataFrame:
     """Lines of the files under `root` matching `pattern`; file_name is the path below root.
@@ -31,7 +36,7 @@ def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv"
     """
     base = root.rstrip("/")
     if delivery is not None:
-        pattern = re.sub(r"([\\*?{}\[\]])", r"\\\1", delivery.strip("/")) + "/*.csv"
+        pattern = _literal(delivery) + "/*.csv"
     path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     scanned = (spark.read.option("lineSep", "\n").text(f"{base}/{pattern}")
                .select(path.alias("_path"), F.input_file_block_start().alias("_block"),
@@ -50,10 +55,11 @@ def read_delivery_files(spark: SparkSession, root: str, pattern: str = "*/*.csv"
         (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
 
 
-def list_delivery_files(spark: SparkSession, root: str) -> DataFrame:
-    """file_name (folder/name) of every file in the delivery folders under `root`.
+def list_delivery_files(spark: SparkSession, root: str, delivery: str | None = None) -> DataFrame:
+    """file_name (folder/name) of every file in the delivery folders under `root`, or in the one named.
 
     Taken from the listing that Spark makes of the folders: a scan passes over empty files.
     """
-    found = spark.read.text(f"{root.rstrip('/')}/*/*").inputFiles()
+    folder = "*" if delivery is None else _literal(delivery)
+    found = spark.read.text(f"{root.rstrip('/')}/{folder}/*").inputFiles()
     return spark.createDataFrame([("/".join(unquote(path).split("/")[-2:]),) for path in found], "file_name string")
