@@ -15,10 +15,10 @@ from pyspark.sql import SparkSession
 from carelake.jobs import loads
 from carelake.jobs.storage import Warehouse
 from carelake.jobs.views import publish_gold_views
-from carelake.plans import conditions, costs, demographics, gold, quality
+from carelake.plans import conditions, costs, demographics, gold, quality, timelines
 from carelake.sources.files import list_delivery_files, read_delivery_files
 
-REPORT_MODULES = (gold, costs, conditions, demographics, quality)
+REPORT_MODULES = (gold, costs, conditions, demographics, quality, timelines)
 
 
 def _report(name: str):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from carelake.plans import conditions, costs, demographics, gold, quality, silver_runs
+from carelake.plans import conditions, costs, demographics, gold, quality, silver_runs, timelines
 from carelake.sources import exports
 from carelake.testing import assert_same_rows, duckdb_result
 
@@ -36,6 +36,11 @@ PAIRS = [
     (conditions.run_costs_by_condition, conditions.COSTS_BY_CONDITION_SQL),
     (conditions.run_conditions_occurring_together, conditions.CONDITIONS_OCCURRING_TOGETHER_SQL),
     (costs.run_readmissions_by_facility, costs.READMISSIONS_BY_FACILITY_SQL),
+    (timelines.run_expiring_coverage_gaps, timelines.EXPIRING_COVERAGE_GAPS_SQL),
+    (timelines.run_costs_while_condition_active, timelines.COSTS_WHILE_CONDITION_ACTIVE_SQL),
+    (timelines.run_last_diagnosis_before_visit, timelines.LAST_DIAGNOSIS_BEFORE_VISIT_SQL),
+    (timelines.run_condition_survival, timelines.CONDITION_SURVIVAL_SQL),
+    (timelines.run_peak_occupancy_by_facility, timelines.PEAK_OCCUPANCY_BY_FACILITY_SQL),
     (conditions.run_condition_prevalence_by_state, conditions.CONDITION_PREVALENCE_BY_STATE_SQL),
     (conditions.run_active_conditions_per_patient, conditions.ACTIVE_CONDITIONS_PER_PATIENT_SQL),
     (conditions.run_condition_onsets_by_month, conditions.CONDITION_ONSETS_BY_MONTH_SQL),
