@@ -4,7 +4,7 @@ Every source gets a share of all words by its weight.  A source can be repeated
 `max_epochs` times at most; what it can't fill is shared out again by weight
 among the others until no source is above its limit.  A source's target is met
 with whole passes over its documents and one partial pass, which takes documents
-in a seeded random order until the target is reached.
+in a seeded random order up to the one nearest to the target.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from carelake.llm.shared import stored
 from carelake.operators.ranking import global_rank
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]+"
 # The random order is cut into so many bins per source; only the bin where the partial pass ends is ordered.
 BINS = 4096
 # Columns that `mix` adds; columns of these names in its input are replaced.
@@ -59,62 +58,48 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int
     """Every row of `docs` with the words the mix takes of it.
 
     Added columns: mix_size (words of the text), mix_source_size, mix_target (words of its source and
-    their target) and mix_taken (words taken, repeats counted).  The partial pass takes whole documents
-    but for the last one, of which it takes the words still missing.  Null and empty texts have no
-    words and take none.  Rows alike get the same total in any order, and reruns agree.
+    their target) and mix_taken (words taken, repeats counted).  Documents are taken whole: the partial
+    pass takes the one in which it reaches the target only if that comes nearer to it than leaving it
+    out.  Null and empty texts have no words and take none.  Rows alike get the same total in any order,
+    and reruns agree.  Columns of the four names are replaced; all others stay as they are.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = docs.withColumn("mix_size", word_count(F.col("text")))
-    sized = sized.withColumn("mix_order", order).withColumn("mix_bin", F.pmod("mix_order", F.lit(BINS)))
-    bins = stored(sized.groupBy("source", "mix_bin").agg(F.sum("mix_size").alias("size")), "mix-bins")
+    kept = F.struct(*[c for c in docs.columns if c not in MIXED]).alias("row")
+    sized = (docs.select(kept, "source", "doc_id", word_count(F.col("text")).alias("size"),
+                         F.xxhash64(F.lit(seed), "doc_id").alias("order"))
+             .withColumn("bin", F.pmod("order", F.lit(BINS))))
+    bins = stored(sized.groupBy("source", "bin").agg(F.sum("size").alias("size")), "mix-bins")
     targets = source_targets(bins.select("source", "size"), weights, max_epochs)
-    before = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("mix_bin")
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("bin")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     words = F.round("target").cast("long")
-    plan = targets.select(F.col("source").alias("mix_source"), "source_size", "target",
-                          F.when(F.col("source_size") > 0, F.expr("cast(round(target) as bigint) div source_size"))
-                          .otherwise(0).alias("mix_passes"),
-                          F.when(F.col("source_size") > 0, words % F.col("source_size")).otherwise(0).alias("mix_rest"))
-    ends = (bins.withColumn("mix_before", before)
-            .join(plan.select("mix_source", "mix_rest"), F.col("source").eqNullSafe(F.col("mix_source")))
-            .where("mix_before <= mix_rest and mix_rest < mix_before + size")
-            .select(F.col("source").alias("mix_end_source"), F.col("mix_bin").alias("mix_end_bin"), "mix_before"))
-    plan = stored(plan.join(ends, F.col("mix_source").eqNullSafe(F.col("mix_end_source")), "left")
-                  .select("mix_source", "mix_passes", "mix_rest", "mix_end_bin", "mix_before",
-                          F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target")),
-                  "mix-plan")
-    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-    whole = F.col("mix_passes") * F.col("mix_size")
-    ending = F.coalesce(F.col("mix_bin") == F.col("mix_end_bin"), F.lit(False))
+    some = F.col("source_size") > 0
+    plan = targets.select(F.col("source").alias("of"), "source_size", "target",
+                          F.when(some, F.expr("cast(round(target) as bigint) div source_size")).otherwise(0).alias("passes"),
+                          F.when(some, words % F.col("source_size")).otherwise(0).alias("rest"))
+    ends = (bins.withColumn("before", before)
+            .join(plan.select("of", "rest"), F.col("source").eqNullSafe(F.col("of")))
+            .where("before <= rest and rest < before + size")
+            .select(F.col("source").alias("end_of"), F.col("bin").alias("end_bin"), "before"))
+    plan = stored(plan.join(ends, F.col("of").eqNullSafe(F.col("end_of")), "left").drop("end_of"), "mix-plan")
+    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    whole = F.col("passes") * F.col("size")
+    ending = F.coalesce(F.col("bin") == F.col("end_bin"), F.lit(False))
     sure = planned.where(~ending).withColumn(
-        "mix_taken", whole + F.when(F.col("mix_bin") < F.col("mix_end_bin"), F.col("mix_size")).otherwise(0))
-    so_far = F.coalesce(F.sum("mix_size").over(
-        Window.partitionBy("source").orderBy("mix_order", "doc_id", "mix_size")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    left = F.greatest(F.lit(0), F.col("mix_rest") - F.col("mix_before") - so_far)
-    last = planned.where(ending).withColumn("mix_taken", whole + F.least(F.col("mix_size"), left))
-    return sure.unionByName(last).select(*[c for c in docs.columns if c not in MIXED], "mix_size", "mix_source_size", "mix_target", "mix_taken")
+        "taken", whole + F.when(F.col("bin") < F.col("end_bin"), F.col("size")).otherwise(0))
+    so_far = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("order", "doc_id", "size")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    left = F.col("rest") - F.col("before") - so_far
+    last = planned.where(ending).withColumn("taken", whole + F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0))
+    return sure.unionByName(last).select("row.*", F.col("size").alias("mix_size"), F.col("source_size").alias("mix_source_size"),
+                                         F.col("target").alias("mix_target"), F.col("taken").alias("mix_taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
                     seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of `docs` as often as the mix takes it, with the columns of `docs`.
 
-    A document taken in part comes once more with its leading words, joined by single spaces, and
-    n_chars to match.  Documents without words come once.
+    Texts stay as they are.  Documents without words come once.
     """
-    taken = mix(docs, weights, max_epochs, seed)
-    size = F.greatest(F.lit(1), F.col("mix_size"))
-    passes, part = F.floor(F.col("mix_taken") / size), F.col("mix_taken") % size
-    copies = F.when(F.col("mix_size") == 0, F.array(F.lit(0).cast("long"))).otherwise(
-        F.concat(F.array_repeat(F.lit(0).cast("long"), passes.cast("int")),
-                 F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>"))))
-    repeated = taken.withColumn("mix_part", F.explode(copies))
-    words = F.split(F.regexp_replace("text", f"^{SPACE}", ""), SPACE)
-    text = F.when(F.col("mix_part") > 0, F.array_join(F.slice(words, F.lit(1), F.col("mix_part").cast("int")), " ")
-                  ).otherwise(F.col("text"))
-    out = repeated.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("mix_part") > 0, F.length("text").cast("long"))
-                             .otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+    taken = mix(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", "text"), weights, max_epochs, seed)
+    times = F.when(F.col("mix_size") == 0, 1).otherwise((F.col("mix_taken") / F.col("mix_size")).cast("int"))
+    return taken.withColumn("time", F.explode(F.array_repeat(F.lit(1), times))).select("document.*")

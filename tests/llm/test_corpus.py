@@ -28,9 +28,10 @@ def test_mix_meets_capped_targets(documents):
     rng = random.Random(5)
     rows = [(i, " w" * rng.randint(0, 30), rng.choice(["a", "b", "c", "é", None])) for i in range(300)]
     rows += [(400, "x y z", "tiny"), (401, None, "a"), (402, "", "empty"), (5, rows[5][1], rows[5][2])]
-    docs = documents(*rows)
+    docs = documents(*rows).selectExpr("*", "doc_id AS mix_order", "'kept' AS mix_rest", "1 AS row", "2 AS bin")
     found = mix(docs).collect()
     assert len(found) == len(rows)
+    assert sorted((r["doc_id"], r["mix_order"], r["mix_rest"], r["size"]) for r in found) == sorted((r[0], r[0], "kept", 7) for r in rows)
     names = ["a", "b", "c", "empty", "tiny", "é", None]
     sizes = [sum(len((t or "").split()) for _, t, s in rows if s == name) for name in names]
     targets = _targets(sizes, [5, 2, 1, 5, 2, 1, 5], 3)
@@ -38,12 +39,13 @@ def test_mix_meets_capped_targets(documents):
         own = [r for r in found if r["source"] == name]
         assert {r["mix_source_size"] for r in own} == {size}
         assert own[0]["mix_target"] == pytest.approx(target)
-        assert abs(sum(r["mix_taken"] for r in own) - target) <= 1
-        assert all(0 <= r["mix_taken"] <= 3 * r["mix_size"] for r in own)
+        assert abs(sum(r["mix_taken"] for r in own) - target) <= max(r["mix_size"] for r in own) / 2 + 1
+        assert all(r["mix_taken"] in [n * r["mix_size"] for n in range(4)] for r in own)
     key = lambda r: (r["doc_id"], r["mix_size"], r["mix_taken"])
     assert sorted(map(key, found)) == sorted(map(key, mix(docs.repartition(7)).collect()))
     copies = mixed_documents(docs)
     assert copies.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in copies.collect()} <= {r[:2] for r in rows}
     assert sum(len((r["text"] or "").split()) for r in copies.collect()) == sum(r["mix_taken"] for r in found)
     assert mix(docs.limit(0)).count() == 0
 
@@ -108,3 +110,33 @@ def test_every_template_matches_itself_and_prose_matches_none():
     matcher = LicenceMatcher(TEMPLATES, 0.8)
     assert all(matcher.best(f"intro\n{text}\nend")[0] == name for name, text in TEMPLATES)
     assert matcher.best("You may drive a car under this licence if you have passed the test.")[0] is None
+
+
+def _wrapped(text, mark=""):
+    import textwrap
+
+    return "\n".join(mark + line for line in textwrap.wrap(text, 60))
+
+
+MIT_TEXT = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 100)
+GPL_HEADER = next(text for name, text in TEMPLATES if name == "GPL-3.0" and "either version" in text)
+
+
+@pytest.mark.parametrize("text, licence", [
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 9.", None),
+    ("Not released under the MIT License.", None),
+    ("This code is no longer licensed\nunder the MIT License.", None),
+    ("It isn't available under the MIT License. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    (f"MIT License\n\nCopyright (c) 2020 Someone\n\n{_wrapped(MIT_TEXT)}\n\nTHE SOFTWARE IS PROVIDED AS IS", "MIT"),
+    (f"/*\n * Copyright 2020 Someone\n *\n{_wrapped(MIT_TEXT, ' * ')}\n */\nint main() {{}}", "MIT"),
+    (_wrapped(GPL_HEADER, "# "), "GPL-3.0"),
+    ("MIT License", "MIT"), ("Licensed under the MIT license.", "MIT"), ("Released under the MIT licence.", "MIT"),
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("Licensed under CC BY-ND 4.0.", None),
+    ("Er kam mit der Lizenz und with permission of the conditions.", None),
+])
+def test_notices_as_they_are_published(text, licence):
+    assert LicenceMatcher(TEMPLATES, 0.8).best(text)[0] == licence
+    assert LicenceMatcher(TEMPLATES, 0.8).best(f"some prose before\n\n{text}\n\nand after it")[0] == licence
