@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 KEPT_WORDS = 400_000
+# Transitions a worker keeps; when there are more, it forgets states and transitions and compiles them anew.
+KEPT_STEPS = 400_000
 CHUNK_CHARS = 1 << 20
 
 
@@ -35,7 +37,11 @@ class ChunkMap(NamedTuple):
     head: str
     synced: bool
     count: int
-    exit: int
+    exit: tuple
+
+
+# A state's live places: (characters since, token that ends there, tokens since).
+START = (("", "", 0),)
 
 
 class CountingTransducer:
@@ -50,13 +56,16 @@ class CountingTransducer:
                        if not any(f(i) for f in special)}
         self._grows = {p[:n] for p in self._score for n in range(1, len(p))}
         self._letters = {c for p in self._score for c in p}
+        self._words: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Drop all compiled states; only their signatures outlast this."""
         self._pairs: dict[tuple[str, str], bool] = {}
         self._signatures: list[tuple] = []
         self._numbers: dict[tuple, int] = {}
         self._steps: dict[tuple[int, str], tuple[int, int]] = {}
-        self._words: dict[str, int] = {}
-        # Live places: (characters since, token that ends there, tokens since).
-        self.start = self._number((("", "", 0),))
+        self.start = self._number(START)
 
     def _number(self, signature: tuple) -> int:
         if signature not in self._numbers:
@@ -92,21 +101,25 @@ class CountingTransducer:
         kept = [(since, token, count + change) for since, token, count in live if since in self._grows]
         return self._number((*kept, ("", last, 0))), change
 
-    def run(self, state: int, text: str) -> tuple[int, int]:
-        """Exit state and tokens counted for `text` from `state`."""
-        total, steps = 0, self._steps
+    def run(self, entry: tuple, text: str) -> tuple[tuple, int]:
+        """The state in which `text` leaves the one it enters in, both by signature, and the tokens counted."""
+        state, total, steps = self._number(entry), 0, self._steps
         for letter in text:
             step = steps.get((state, letter))
             if step is None:
+                if len(steps) >= KEPT_STEPS:
+                    here = self._signatures[state]
+                    self._forget()
+                    state, steps = self._number(here), self._steps
                 step = steps[state, letter] = self._compile(state, letter)
             state, change = step
             total += change
-        return state, total
+        return self._signatures[state], total
 
     def _word(self, word: str) -> int:
         found = self._words.get(word)
         if found is None:
-            found = self.run(self.start, word)[1]
+            found = self.run(START, word)[1]
             if len(self._words) < KEPT_WORDS:
                 self._words[word] = found
         return found
@@ -115,11 +128,11 @@ class CountingTransducer:
         """The map of a chunk that doesn't start within a run of spaces."""
         head, *words = _WORD.split(text)
         if not words:
-            return ChunkMap(head, False, 0, self.start)
+            return ChunkMap(head, False, 0, START)
         *inner, last = words
         found = list(map(self._words.get, inner))
         total = sum(map(self._word, inner)) if None in found else sum(found)
-        state, count = self.run(self.start, last)
+        state, count = self.run(START, last)
         return ChunkMap(head, True, total + count, state)
 
     def compose(self, first: ChunkMap, second: ChunkMap) -> ChunkMap:

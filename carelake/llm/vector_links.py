@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carelake.llm.components import connected_components, forest
 from carelake.llm.shared import stored
 
-TILE_VECTORS = 4096
+TILE_VECTORS = 2048
 _RECOMPUTED_AT_ONCE = 1 << 16
 
 

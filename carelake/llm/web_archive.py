@@ -26,6 +26,8 @@ from carelake.llm.shared import file_system, new_folder
 LEAST_SHARED_BYTES = 100
 # Ranges with smaller gaps are read together, up to so many bytes at once.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
+# Stored bytes that a reading task gets: at least, while there are few tasks, and at most.
+LEAST_TASK_BYTES, MOST_TASK_BYTES = 1 << 21, 1 << 28
 
 _INDEX = ("page_id long, url string, payload_digest string, record_type string, refers_to long, file string, "
           "offset long, length long")
@@ -102,8 +104,12 @@ def read_records(folder: str, index: DataFrame, payloads: bool = True) -> DataFr
     Digests and sizes of responses are taken from the payloads read; a revisit states those of the
     response it refers to.  The payload itself (null for revisits) is left out on request.
     """
+    stored_bytes = index.agg(F.sum("length")).first()[0] or 0
+    # The index rows are small, whatever they point at: the number of tasks has to come from the bytes to be read.
+    tasks = max(min(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), stored_bytes // LEAST_TASK_BYTES),
+                stored_bytes // MOST_TASK_BYTES, 1)
     ranges = (index.select("file", "offset", "length").withColumn("_span", F.floor(F.col("offset") / READ_BYTES))
-              .repartition("file", "_span").sortWithinPartitions("file", "offset").drop("_span"))
+              .repartition(tasks, "file", "_span").sortWithinPartitions("file", "offset").drop("_span"))
     columns = [c.split()[0] for c in _RECORD.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

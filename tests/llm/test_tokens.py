@@ -36,17 +36,19 @@ def test_word_encoder_gives_the_ids_of_the_whole_text(name):
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == ids, repr(text)
 
 
-@pytest.mark.parametrize("chunk", [7, 1 << 20])
-def test_transducer_counts_the_library_s_tokens(monkeypatch, chunk):
+@pytest.mark.parametrize("chunk, kept", [(7, 400_000), (1 << 20, 400_000), (50, 500)])
+def test_transducer_counts_the_library_s_tokens(monkeypatch, chunk, kept):
     from sentencepiece import SentencePieceProcessor
 
     monkeypatch.setattr(token_counts, "CHUNK_CHARS", chunk)
+    monkeypatch.setattr(token_counts, "KEPT_STEPS", kept)
     path = tokenizer_file("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
     with open(path, "rb") as f:
         ours = token_counts.CountingTransducer(f.read())
     for text in ODD + _random_texts(2000):
         assert ours.count(text) == len(library.encode(text or "")), repr(text)
+        assert len(ours._steps) <= kept
 
 
 @pytest.mark.parametrize("symbols, ids", [(1, 5), (2, 700), (300, 20_000), (50_000, 100_000)])
