@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words whose ids a worker keeps; when there are more, it forgets them all and goes on.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 150_000
 # Texts are encoded in groups of about so many characters, which bounds the arrays of a round.
 GROUP_CHARS = 1 << 20
 _SPACE_RUN = re.compile(r"  | $")
@@ -220,22 +220,27 @@ def _groups(texts: pd.Series) -> Iterator[list[str | None]]:
     yield group
 
 
-def with_piece_ids(docs: DataFrame, model_path: str, name: str = "ids", text: str = "text") -> DataFrame:
+def with_piece_ids(docs: DataFrame, model_path: str, name: str = "ids", text: str = "text",
+                   decoded: str | None = None) -> DataFrame:
     """Add the ids of each whole text, between the model's begin and end ids, as little-endian unsigned 32-bit integers.
 
-    Null and empty texts have the begin and end ids only.  A column called `name` is replaced.
+    Null and empty texts have the begin and end ids only.  With `decoded`, a column of that name gets the
+    text that the ids decode to, made by the same workers.  Columns of these names are replaced.
     """
     with open(model_path, "rb") as f:
         model = f.read()
+    both = decoded is not None
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(model)
         begin, end = (i.to_bytes(4, "little") for i in (codec.begin, codec.end))
         for texts in batches:
-            yield pd.Series([begin + ids + end for group in _groups(texts) for ids in codec.encode(group)], dtype=object)
+            ids = [begin + own + end for group in _groups(texts) for own in codec.encode(group)]
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) if both else None for i in ids]}, dtype=object)
 
-    return docs.withColumn(name, encode(F.col(text)))
+    coded = docs.withColumn("_coded", encode(F.col(text)))
+    return coded.withColumns({name: F.col("_coded.ids")} | ({decoded: F.col("_coded.decoded")} if both else {})).drop("_coded")
 
 
 def with_decoded_text(docs: DataFrame, model_path: str, name: str = "text", ids: str = "ids") -> DataFrame:

@@ -96,8 +96,7 @@ def run_importance_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded with a sentencepiece model and decoded again: length and digests of ids and text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = piece_codec.with_piece_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    decoded = piece_codec.with_decoded_text(encoded, model)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_codec.with_piece_ids(docs, model, decoded="decoded").select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

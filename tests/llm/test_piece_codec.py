@@ -46,13 +46,13 @@ def test_any_ids_decode_as_in_library(ids):
 def test_ids_and_texts_of_a_table(spark, documents, monkeypatch):
     monkeypatch.setattr(piece_codec, "GROUP_CHARS", 1000)
     docs = documents(*enumerate(ODD), (0, ODD[5]), (None, "x")).withColumnRenamed("size", "ids")
-    encoded = piece_codec.with_piece_ids(docs, MODEL)
+    encoded = piece_codec.with_piece_ids(docs, MODEL, decoded="again")
     rows = piece_codec.with_decoded_text(encoded, MODEL, "decoded").collect()
     assert len(rows) == len(ODD) + 2
     for row in rows:
         ids = [LIBRARY.bos_id(), *LIBRARY.encode(row["text"] or ""), LIBRARY.eos_id()]
         assert bytes(row["ids"]) == np.array(ids, dtype="<u4").tobytes()
-        assert row["decoded"] == LIBRARY.decode(ids)
+        assert row["decoded"] == row["again"] == LIBRARY.decode(ids)
     assert piece_codec.with_piece_ids(docs.limit(0), MODEL).count() == 0
 
 
