@@ -118,7 +118,12 @@ def costs_by_condition(conditions: DataFrame, encounters: DataFrame) -> DataFram
     """Visits and their costs per condition recorded at them; a visit counts in full under each of its conditions."""
     recorded = conditions.select(condition_name(), condition_code(), id_key("ENCOUNTER").alias("_visit_key")).distinct()
     visits = encounters.groupBy(id_key("Id").alias("_visit_key")).agg(*M.visit_partials())
-    return (recorded.join(visits, "_visit_key").groupBy("CONDITION_NAME", "CODE").agg(*M.merge_partials())
+    return sum_by_condition(recorded.join(visits, "_visit_key"))
+
+
+def sum_by_condition(visits: DataFrame) -> DataFrame:
+    """Costs per condition from partial sums of visits, one row per visit and condition."""
+    return (visits.groupBy("CONDITION_NAME", "CODE").agg(*M.merge_partials())
             .select("CONDITION_NAME", "CODE", M.ENCOUNTER_COUNT(), M.AVG_TOTAL_CLAIM_COST(), M.TOTAL_CLAIM_COST(),
                     M.TOTAL_PAYER_COVERAGE(), M.TOTAL_UNCOVERED_COST()))
 

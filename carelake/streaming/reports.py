@@ -43,14 +43,15 @@ def _append_changes(path: str):
     return write
 
 
-def _start(aggregated: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start_change_log(aggregated: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Append the rows that each micro-batch changed, with the batch id, to the change log."""
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(_append_changes(changes_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _source(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+def arriving_rows(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(BRONZE[table].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -84,9 +85,14 @@ def _current_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     return base.unionByName(changes.filter(F.col("_batch") > upto))
 
 
+def latest_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Each key's newest totals over all that the stream has processed."""
+    return _latest(_current_changes(spark, changes_dir), keys, values)
+
+
 def compact_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str]) -> int | None:
     """Write each key's latest totals as a snapshot up to the newest batch; return that batch id."""
-    latest = _latest(_current_changes(spark, changes_dir), keys, values)
+    latest = latest_changes(spark, changes_dir, keys, values)
     upto = latest.agg(F.max("_batch")).first()[0]
     if upto is not None:
         (latest.withColumn("_batch", F.lit(upto).cast("long"))
@@ -107,17 +113,17 @@ def compact_conditions_changes(spark: SparkSession, changes_dir: str) -> int | N
 def start_costs_stream(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str, *,
                        loaded_at: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    visits = clean_encounters(_source(spark, landing_dir, "encounters", max_files_per_trigger), loaded_at)
+    visits = clean_encounters(arriving_rows(spark, landing_dir, "encounters", max_files_per_trigger), loaded_at)
     aggregated = (visits.groupBy(F.col("ENCOUNTERCLASS"), month_label(F.col("START")).alias("ENCOUNTER_MONTH"),
                                  id_key("PAYER").alias("_payer_key"), id_key("ORGANIZATION").alias("_org_key"))
                   .agg(*M.visit_partials()))
-    return _start(aggregated, changes_dir, checkpoint_dir, available_now)
+    return start_change_log(aggregated, changes_dir, checkpoint_dir, available_now)
 
 
 def costs_report_from_changes(spark: SparkSession, changes_dir: str, payers: DataFrame,
                               organizations: DataFrame) -> DataFrame:
     """The cost report over every row the stream has processed (silver payers and organizations)."""
-    partials = _latest(_current_changes(spark, changes_dir), COST_STATE_KEYS, list(M.PARTIALS))
+    partials = latest_changes(spark, changes_dir, COST_STATE_KEYS, list(M.PARTIALS))
     payer_dim = payers.select(id_key("Id").alias("_payer_key"), F.col("NAME").alias("PAYER_NAME"))
     org_dim = organizations.select(id_key("Id").alias("_org_key"), F.col("NAME").alias("ORGANIZATION_NAME"))
     paired = attach_dimension(attach_dimension(partials, payer_dim, "_payer_key"), org_dim, "_org_key")
@@ -131,17 +137,17 @@ def costs_report_from_changes(spark: SparkSession, changes_dir: str, payers: Dat
 def start_conditions_stream(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str, *,
                             loaded_at: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    diagnoses = clean_conditions(_source(spark, landing_dir, "conditions", max_files_per_trigger), loaded_at)
+    diagnoses = clean_conditions(arriving_rows(spark, landing_dir, "conditions", max_files_per_trigger), loaded_at)
     aggregated = (diagnoses.groupBy(F.col("DESCRIPTION").alias("CONDITION_NAME"), F.rtrim("CODE").alias("CODE"),
                                     condition_status(F.col("STOP")).alias("CONDITION_STATUS"),
                                     F.year("START").alias("_start_year"), id_key("PATIENT").alias("_patient_key"))
                   .agg(F.count(F.lit(1)).alias("_n")))
-    return _start(aggregated, changes_dir, checkpoint_dir, available_now)
+    return start_change_log(aggregated, changes_dir, checkpoint_dir, available_now)
 
 
 def conditions_report_from_changes(spark: SparkSession, changes_dir: str, patients: DataFrame) -> DataFrame:
     """The conditions report over every row the stream has processed, with exact distinct patients."""
-    counts = _latest(_current_changes(spark, changes_dir), CONDITION_STATE_KEYS, ["_n"])
+    counts = latest_changes(spark, changes_dir, CONDITION_STATE_KEYS, ["_n"])
     people = patients.select(id_key("Id").alias("_patient_key"), "GENDER", F.year("BIRTHDATE").alias("_birth_year"))
     paired = attach_dimension(counts, people, "_patient_key")
     return (paired.groupBy("CONDITION_NAME", "CODE", "GENDER",

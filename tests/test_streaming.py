@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators.cleaning import clean_all
+from carelake.plans.conditions import costs_by_condition
 from carelake.plans.gold import report_conditions, report_costs
 from carelake.sources.exports import export_rejects, read_export
 from carelake.sources.tables import read_bronze, read_bronze_table, read_export_lines
+from carelake.streaming.condition_costs import (
+    compact_condition_costs_changes,
+    condition_costs_from_changes,
+    start_condition_costs_stream,
+)
 from carelake.streaming.ingest import ingested_rows, quarantined_lines, start_encounter_ingest
 from carelake.streaming.reports import (
     compact_conditions_changes,
@@ -80,6 +86,29 @@ def test_conditions_stream_counts_patients_once(spark, tables, scratch):
     assert_same_rows(got, report_conditions(silver.conditions, silver.patients).toPandas())
 
 
+@pytest.mark.parametrize("ahead", [{"conditions": 3, "encounters": 1}, {"conditions": 1, "encounters": 3}])
+def test_costs_meet_their_conditions_whichever_arrives_first(spark, tables, scratch, ahead):
+    bronze = read_bronze(spark, tables("odd"))
+    folders, changes = {name: f"{scratch}/{name}" for name in ahead}, f"{scratch}/changes"
+
+    def run(files):
+        start_condition_costs_stream(spark, folders["conditions"], folders["encounters"], changes, f"{scratch}/ck",
+                                     loaded_at=LOADED_AT, max_files_per_trigger=files).awaitTermination()
+
+    for name, parts in ahead.items():
+        land(bronze[name], folders[name], 4, 0, parts)
+    run(4)
+    compact_condition_costs_changes(spark, changes)
+    for name, parts in ahead.items():
+        land(bronze[name], folders[name], 4, parts, 4)
+    run(100)
+    run(100)  # a restart with nothing new
+    silver = clean_all(bronze, LOADED_AT)
+    expected = costs_by_condition(silver.conditions, silver.encounters).toPandas()
+    assert len(expected) > 0
+    assert_same_rows(condition_costs_from_changes(spark, changes), expected)
+
+
 def test_a_half_written_batch_is_replaced_when_the_run_restarts(spark, tables, scratch):
     lines = read_export_lines(spark, tables("sf0.001"))
     landing, bronze, rejects = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/rejects"
