@@ -9,15 +9,17 @@ change of the token count.  States are compiled when they are first met and kept
 
 No piece joins a space to the character before it, so every word starts in the same state.
 A chunk of text is therefore a map from any entry state to a count and an exit state that
-depends on the entry only up to the chunk's first word start; such maps compose, and a long
-text is a scan over the maps of its chunks.
+depends on the entry only up to the chunk's first word start.  Such maps compose in any grouping,
+so the chunks of a long text are rows that tasks map in parallel, and neighbours are composed
+in pairs until one map is left.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,7 +30,8 @@ SPACE = "▁"
 KEPT_WORDS = 400_000
 # Transitions a worker keeps; when there are more, it forgets states and transitions and compiles them anew.
 KEPT_STEPS = 400_000
-CHUNK_CHARS = 1 << 20
+# Longer texts are cut into chunks of about this length, which several tasks share.
+CHUNK_CHARS = 1 << 18
 
 
 class ChunkMap(NamedTuple):
@@ -142,19 +145,30 @@ class CountingTransducer:
         state, count = self.run(first.exit, second.head)
         return ChunkMap(first.head, True, first.count + count + second.count, second.exit if second.synced else state)
 
+    def compose_all(self, maps: Iterable[ChunkMap]) -> ChunkMap:
+        """The map of all chunks in order: neighbours are composed in pairs until one is left."""
+        maps = list(maps)
+        while len(maps) > 1:
+            pairs = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])]
+            maps = pairs + maps[2 * len(pairs):]
+        return maps[0]
+
     def count(self, text: str | None) -> int:
         """Tokens of the whole text; null counts as empty."""
-        if not text:
-            return 0
-        text = SPACE + text.replace(" ", SPACE)
-        chunks, at = [], 0
-        while at < len(text):
-            end = at + CHUNK_CHARS
-            while end < len(text) and text[end - 1] == SPACE:  # keep runs of spaces whole
-                end += 1
-            chunks.append(self.chunk(text[at:end]))
-            at = end
-        return reduce(self.compose, chunks).count
+        return self.compose_all(map(self.chunk, chunks(text))).count if text else 0
+
+
+def chunks(text: str) -> list[str]:
+    """The text as the model sees it, in pieces none of which starts within a run of spaces."""
+    text = SPACE + text.replace(" ", SPACE)
+    found, at = [], 0
+    while at < len(text):
+        end = at + CHUNK_CHARS
+        while end < len(text) and text[end - 1] == SPACE:
+            end += 1
+        found.append(text[at:end])
+        at = end
+    return found
 
 
 _WORD = re.compile(f"(?<!{SPACE})(?={SPACE})")
@@ -167,7 +181,11 @@ def transducer(model: bytes) -> CountingTransducer:
 
 
 def with_token_count(docs: DataFrame, model_path: str, name: str = "n_tokens") -> DataFrame:
-    """Add the number of tokens of the whole `text` by the sentencepiece model at `model_path`."""
+    """Add the number of tokens of the whole `text` by the sentencepiece model at `model_path`.
+
+    Null and empty texts have none.  Other columns, `name` apart, stay as they are, and an empty table stays
+    empty.  Texts above CHUNK_CHARS are counted once however often they occur, each by several tasks.
+    """
     with open(model_path, "rb") as f:
         model = f.read()
 
@@ -177,4 +195,30 @@ def with_token_count(docs: DataFrame, model_path: str, name: str = "n_tokens") -
         for texts in batches:
             yield pd.Series([count_text(t) for t in texts], dtype="int64")
 
-    return docs.withColumn(name, count(F.col("text")))
+    is_long = F.coalesce(F.length("text") > CHUNK_CHARS, F.lit(False))
+    counted = _long_text_counts(docs.where(is_long).select("text"), model)
+    rows = docs.where(is_long).select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    long_docs = rows.join(counted, "digest").select(F.col("row").withField(name, F.col("n")).alias("row")).select("row.*")
+    return docs.where(~is_long).withColumn(name, count(F.col("text"))).unionByName(long_docs)
+
+
+def _long_text_counts(texts: DataFrame, model: bytes) -> DataFrame:
+    """(digest, n) of each different text; its chunks are rows of their own until their maps are composed."""
+    @F.pandas_udf("array<string>")
+    def cut(batch: pd.Series) -> pd.Series:
+        return batch.map(chunks)
+
+    @F.pandas_udf("binary")
+    def mapped(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda chunk: pickle.dumps(tuple(transducer(model).chunk(chunk))))
+
+    @F.pandas_udf("long")
+    def composed(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda maps: transducer(model).compose_all(ChunkMap(*pickle.loads(m)) for m in maps).count)
+
+    pieces = (texts.select(F.sha2("text", 256).alias("digest"), "text").dropDuplicates(["digest"])
+              .select("digest", F.posexplode(cut("text")).alias("at", "chunk")))
+    spread = pieces.repartition(texts.sparkSession.sparkContext.defaultParallelism * 4, "digest", "at")
+    maps = spread.select("digest", F.struct("at", mapped("chunk").alias("map")).alias("part"))
+    in_order = maps.groupBy("digest").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return in_order.select("digest", composed("parts.map").alias("n"))

@@ -51,6 +51,23 @@ def test_transducer_counts_the_library_s_tokens(monkeypatch, chunk, kept):
         assert len(ours._steps) <= kept
 
 
+def test_tables_with_long_texts_are_counted_like_the_library(spark, documents):
+    from sentencepiece import SentencePieceProcessor
+
+    path, size = tokenizer_file("piece_bpe_32k.model"), token_counts.CHUNK_CHARS
+    rng = random.Random(2)
+    words = " ".join("".join(rng.choices("aeinrst", k=rng.randint(1, 9))) for _ in range(size // 2))
+    spaces = "a" * (size - 2) + " " * 50 + "b c" + " " * size + "end"  # runs of spaces across the cuts
+    texts = [words, words, spaces, "ab" * size, "short text", "", None, "short text"]
+    docs = documents(*enumerate(texts)).withColumnsRenamed({"source": "digest", "size": "row"})
+    found = token_counts.with_token_count(docs, path)
+    assert found.columns == [*docs.columns, "n_tokens"]
+    library = SentencePieceProcessor(model_file=path)
+    assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: len(library.encode(t or "")) for i, t in enumerate(texts)}
+    assert found.drop("n_tokens").exceptAll(docs).isEmpty()
+    assert token_counts.with_token_count(docs.where("false"), path).count() == 0
+
+
 @pytest.mark.parametrize("symbols, ids", [(1, 5), (2, 700), (300, 20_000), (50_000, 100_000)])
 def test_huffman_round_trip(symbols, ids):
     rng = np.random.default_rng(symbols)
