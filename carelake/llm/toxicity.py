@@ -29,6 +29,7 @@ BUCKETS = 1 << 17
 KEPT_WORDS = 300_000
 BATCH_CHARS = 1_000_000
 BATCH_WINDOWS = 128
+BLOCK_WORDS = 8_192
 SAMPLE_PER_CLASS = 2_000
 
 _MARKS = string.punctuation + "¡¿«»“”„’…"
@@ -176,26 +177,51 @@ def _descend(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: floa
 
 def _logits(model: ToxicityModel, gates: np.ndarray, codes: np.ndarray, first: np.ndarray,
             sizes: np.ndarray) -> np.ndarray:
-    """Logits of windows over `codes`, the rows of `gates` for words laid end to end."""
-    codes, parts = np.concatenate([codes, np.zeros(WINDOW, codes.dtype)]), []
+    """Logits of windows over `codes`, the rows of `gates` for words laid end to end, with WINDOW more codes at the end."""
+    parts = []
     for at in range(0, len(first), 1024):
         span = np.minimum(first[at:at + 1024, None] + np.arange(WINDOW), len(codes) - 1)
         parts.append(model.run(gates[codes[span]], sizes[at:at + 1024]))
     return np.concatenate(parts)
 
 
+def _spans(starts: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Places of the n-grams of the words `own`, one word after the other."""
+    ends = np.cumsum(counts[own])
+    return np.repeat(starts[own] - ends + counts[own], counts[own]) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Number of every word of the texts laid end to end (WINDOW zeros follow), words per text, and the different words.
+
+    Only one text at a time is held as words; afterwards a word takes four bytes.
+    """
+    number, parts = {"": 0}, []
+    for text in texts:
+        words = split_words(text)
+        parts.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+    return np.concatenate([*parts, np.zeros(WINDOW, np.int32)]), np.array([len(own) for own in parts]), list(number)
+
+
 def train(texts: list[str], toxic: np.ndarray, passes: int = 8, steps: int = 300, seed: int = 0) -> ToxicityModel:
     """Fit the network to texts with labels 0 or 1, in at least so many passes and steps."""
     rng, model = np.random.default_rng(seed), ToxicityModel.start(seed)
-    split = [split_words(t) for t in texts]
-    number = {w: i for i, w in enumerate(dict.fromkeys(["", *(w for words in split for w in words)]))}
-    codes = np.fromiter((number[w] for words in split for w in words), dtype=np.int64)
-    lengths = np.array([len(words) for words in split], dtype=np.int64)
-    grams, counts, whole = word_features(list(number))
+    padded, lengths, vocabulary = _numbered(texts)
+    grams, counts, whole = map(np.concatenate, zip(*(
+        word_features(vocabulary[at:at + BLOCK_WORDS]) for at in range(0, len(vocabulary), BLOCK_WORDS))))
+    del vocabulary
     starts = np.cumsum(counts) - counts
     toxic = np.asarray(toxic, dtype=np.float32)
 
-    def evidence(features: list[np.ndarray]) -> np.ndarray:
+    def all_vectors() -> np.ndarray:
+        """The network's input for every word, made in blocks: a word has many n-grams."""
+        parts = []
+        for at in range(0, len(counts), BLOCK_WORDS):
+            own = counts[at:at + BLOCK_WORDS]
+            parts.append(model.vectors(grams[starts[at]:starts[at] + own.sum()], own, whole[at:at + BLOCK_WORDS]))
+        return np.concatenate(parts)
+
+    def evidence(features: Iterator[np.ndarray]) -> np.ndarray:
         """Log-odds of each bucket: in how many toxic and other texts it occurs."""
         seen = np.full((2, BUCKETS), 2.0)
         for label, own in zip(toxic.astype(int), features):
@@ -204,19 +230,17 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 8, steps: int = 300
         return np.clip(np.log(rate[1] / rate[0]) * (seen.sum(0) > 8), -2, 5)
 
     # The first coordinates start from how often a feature occurs in toxic texts.
-    per_text = np.split(codes, np.cumsum(lengths)[:-1])
-    of_word = np.split(grams, starts[1:])
-    model.chars[:, 0] = evidence([np.concatenate([of_word[w] for w in np.unique(own)] or [grams[:0]]) for own in per_text])
-    model.words[:, 0] = evidence([whole[np.unique(own)] for own in per_text])
+    per_text = np.split(padded[:-WINDOW], np.cumsum(lengths)[:-1])
+    model.chars[:, 0] = evidence(grams[_spans(starts, counts, np.unique(own))] for own in per_text)
+    model.words[:, 0] = evidence(whole[np.unique(own)] for own in per_text)
 
     text, first, sizes = windows(lengths)
-    padded = np.concatenate([codes, np.zeros(WINDOW, codes.dtype)])
     moment = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in model.net.items()}
     step = turn = 0
     while turn < passes or step < steps:
-        vectors = model.vectors(grams, counts, whole)
+        vectors = all_vectors()
         if turn:
-            strength = _logits(model, model.gates(vectors), codes, first, sizes)
+            strength = _logits(model, model.gates(vectors), padded, first, sizes)
         else:
             sums = np.concatenate([[0], np.cumsum(np.maximum(0, vectors[padded, 0] + vectors[padded, CHAR_DIM] - 1))])
             strength = sums[np.minimum(first + sizes, len(padded))] - sums[np.minimum(first, len(padded))]
@@ -229,8 +253,7 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 8, steps: int = 300
             batch = chosen[at:at + BATCH_WINDOWS]
             words = padded[np.minimum(first[batch, None] + np.arange(WINDOW), len(padded) - 1)]
             own, place = np.unique(words, return_inverse=True)
-            ends = np.cumsum(counts[own])
-            spread = np.repeat(starts[own] - ends + counts[own], counts[own]) + np.arange(ends[-1])
+            spread = _spans(starts, counts, own)
             x = model.vectors(grams[spread], counts[own], whole[own])[place.reshape(words.shape)]
             keep: dict = {}
             gates = model.gates(x.reshape(-1, x.shape[2])).reshape(len(batch), WINDOW, -1)
@@ -260,6 +283,7 @@ class Scorer:
         self._gates = np.zeros((KEPT_WORDS, 6 * HIDDEN), np.float32)
 
     def _codes(self, words: list[str]) -> np.ndarray:
+        """The words' rows in the kept gates, and WINDOW more."""
         codes = list(map(self._known.get, words))
         if None in codes:
             new = list({w for w, code in zip(words, codes) if code is None})
@@ -272,7 +296,7 @@ class Scorer:
             self._gates[at:at + len(new)] = self._model.gates(self._model.vectors(*word_features(new)))
             self._known.update(zip(new, range(at, at + len(new))))
             codes = list(map(self._known.__getitem__, words))
-        return np.array(codes, dtype=np.int64)
+        return np.array(codes + [0] * WINDOW, dtype=np.int64)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Between 0 and 1 per text; 0 for null and for texts without words."""
