@@ -6,10 +6,11 @@ import os
 import re
 import string
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
+from carelake.llm.shared import kept_in_worker
+
 # Words and parts of words whose ids a worker keeps, about 150 bytes each; those longer than KEPT_LENGTH are encoded anew.
 KEPT_WORDS, KEPT_PIECES, KEPT_LENGTH = 1_000_000, 100_000, 100
 _WORD_START = re.compile(r" (?=\S)")
@@ -87,10 +88,9 @@ class WordEncoder:
         return b"".join(map(self._pieces.__getitem__, self._split_word(first))) + b"".join(map(self._words.__getitem__, rest))
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
     """The worker's encoder for this tokenizer, kept between tasks."""
-    return WordEncoder(tokenizer_json)
+    return kept_in_worker(WordEncoder, tokenizer_json)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.shared import forget_kept
+
 WINDOW, STRIDE = 32, 24
 CHAR_DIM, WORD_DIM, HIDDEN = 8, 4, 8
 BUCKETS = 1 << 17
@@ -320,6 +322,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     """Train on a sample of the labelled documents, in one task; without labels of both classes no text is toxic."""
 
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_kept()
         sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values(["doc_id", "text"])
         if sample["toxic"].nunique() == 2:
             yield pd.DataFrame({"model": [pickle.dumps(train(sample["text"].tolist(), sample["toxic"].to_numpy()))]})
@@ -338,6 +341,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_kept()
         scorer = Scorer(shared.value)
         for texts in batches:
             out, held, chars = [], [], 0

@@ -3,9 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from carelake.llm import toxicity
+from carelake.llm import shared, toxicity
 from carelake.llm.licences import TEMPLATES, LicenceMatcher, scan_licences
 from carelake.llm.mixing import mix, mixed_documents
 from carelake.llm.web_archive import read_records, write_archive
@@ -64,6 +65,49 @@ def test_network_learns_toxic_words_and_finds_them_in_long_texts(spark, document
     assert scores[300] >= 0.3 > scores[301] and scores[302] == scores[303] == 0
 
 
+def test_gradients_equal_finite_differences():
+    rng, model = np.random.default_rng(3), toxicity.ToxicityModel.start(3)
+    vectors = rng.standard_normal((4, toxicity.WINDOW, toxicity.CHAR_DIM + toxicity.WORD_DIM)).astype(np.float32)
+    sizes, toxic, keep = np.array([toxicity.WINDOW, 5, 1, 0]), np.array([1, 0, 1, 0]), {}
+
+    def logits(keep=None):
+        gates = model.gates(vectors.reshape(-1, vectors.shape[2])).reshape(4, toxicity.WINDOW, -1)
+        return model.run(gates, sizes, keep).astype(float)
+
+    def loss():
+        found = logits()
+        return (np.logaddexp(0, found) - toxic * found).mean()
+
+    slope = ((1 / (1 + np.exp(-logits(keep))) - toxic) / 4).astype(np.float32)
+    found, by_vector = model.gradients(slope, vectors, keep)
+    for name, values, gradient in [*((k, model.net[k], g) for k, g in found.items()), ("vectors", vectors, by_vector)]:
+        values, gradient = values.reshape(-1), gradient.reshape(-1)
+        for at in {int(np.abs(gradient).argmax()), *rng.integers(0, values.size, 10).tolist()}:
+            old = values[at]
+            values[at] = old + 0.01
+            above = loss()
+            values[at] = old - 0.01
+            slope_here = (above - loss()) / 0.02
+            values[at] = old
+            assert gradient[at] == pytest.approx(slope_here, rel=0.02, abs=1e-4), (name, at)
+
+
+def test_a_worker_keeps_one_thing_at_a_time():
+    made = []
+
+    def make(name):
+        made.append(name)
+        return [name]
+
+    first = shared.kept_in_worker(make, "a")
+    assert shared.kept_in_worker(make, "a") is first
+    assert shared.kept_in_worker(make, "b") == ["b"]
+    assert shared.kept_in_worker(make, "a") is not first
+    shared.forget_kept()
+    assert shared.kept_in_worker(make, "a") == ["a"] and made == ["a", "b", "a", "a"]
+    shared.forget_kept()
+
+
 def test_without_labels_no_text_is_toxic(spark, documents):
     model = toxicity.fit(documents((1, "a b")), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.with_toxicity(documents((1, "any text")), model).first()["toxicity"] < 0.3
