@@ -1,9 +1,11 @@
 """Jobs over several deliveries, and tables that check direct inserts; all rows are made up for the tests."""
 
 from carelake.jobs.catch_up import catch_up
+from carelake.jobs.current_costs import catch_up_costs_report, costs_report_changes, current_costs_report
 from carelake.jobs.direct import insert_rows, rebuild_tables
 from carelake.jobs.loads import refresh_history
-from carelake.jobs.storage import Warehouse
+from carelake.jobs.storage import Warehouse, new_run_id
+from carelake.plans.gold import report_costs
 from carelake.plans.history import patient_history
 from carelake.schemas import BRONZE, TABLE_ORDER
 from carelake.sources.files import list_delivery_files
@@ -45,6 +47,36 @@ def test_each_table_holds_the_last_delivery_that_reached_it(spark):
     assert wh.read("ops", "export_rejects").where("file_name = '4 bad lines/patients.csv'").count() == 22
 
 
+def visit(number, claim):
+    return line("encounters", Id=f"e{number}", START="2020-01-01T10:00:00Z", PATIENT="p1", PAYER="y1", ORGANIZATION="o1",
+                ENCOUNTERCLASS="wellness", TOTAL_CLAIM_COST=str(claim), PAYER_COVERAGE="4")
+
+
+def test_cost_report_takes_up_all_deliveries_at_once_as_if_one_by_one(spark):
+    def names(payer, organization):
+        return {"payers": [line("payers", Id="y1", NAME=payer)], "organizations": [line("organizations", Id="o1", NAME=organization)]}
+
+    wide = visit(2, 20).replace("wellness", "a class of over twenty characters")
+    files = (delivery("1", encounters=[visit(1, 10)], **names("Plan A", "North"))
+             | delivery("2 wide class", encounters=[visit(1, 10), wide], **names("Plan C", "West"))
+             | delivery("3 fails", encounters=[visit(3, 30)], patients=None)
+             | delivery("4", encounters=[visit(1, 10), visit(2, 20)], **names("Plan B", "North")))
+    wh = Warehouse.fresh(spark, "catch_up_costs_test")
+    for last_only in (False, True):  # the last delivery again changes nothing
+        lines, run_id = export_lines(spark, {n: f for n, f in files.items() if n.startswith("4") or not last_only}), new_run_id()
+        catch_up(wh, lines.select("file_name").distinct(), lines, run_id=run_id)
+        catch_up_costs_report(wh, run_id)
+        if not last_only:
+            after = {d: [(r["PAYER_NAME"], r["ENCOUNTER_COUNT"], r["TOTAL_CLAIM_COST"]) for r in current_costs_report(wh, after=d).collect()]
+                     for d in ("1", "2 wide class", "3 fails", "4")}
+            assert after == {"4": [("Plan B", 2, 30.0)]} | dict.fromkeys(["1", "2 wide class", "3 fails"], [("Plan A", 1, 10.0)])
+        assert rows(costs_report_changes(wh).drop("ENCOUNTERCLASS", "ENCOUNTER_MONTH")) == [
+            ("1", "Plan A", "North", 1, 10.0, 4.0, 6.0), ("4", "Plan A", "North", -1, -10.0, -4.0, -6.0),
+            ("4", "Plan B", "North", 2, 30.0, 8.0, 22.0)]
+        silver = [wh.read("silver", t) for t in ("encounters", "payers", "organizations")]
+        assert rows(current_costs_report(wh)) == rows(report_costs(*silver)) == rows(current_costs_report(wh, after="4"))
+
+
 def test_an_empty_file_loads_no_rows_and_no_deliveries_leave_all_tables_empty(spark):
     files = delivery("1", payers=None)
     names = spark.createDataFrame([(n,) for n in [*files, "1/payers.csv"]], "file_name string")
