@@ -1,12 +1,11 @@
 """Costs by condition, kept current while diagnoses and visits arrive as two streams.
 
 A diagnosis may arrive before its visit, with it or long after.  So neither stream waits for the
-other: both feed one aggregation per visit, which keeps the visit's cost sums and the different
-conditions recorded at it.  No watermark is set and no row is late.  The state is one row per
-visit, so use the RocksDB state store where visits are many.
+other: every batch appends the cost sums of its visits and the conditions recorded at visits to the
+change log that the other streamed reports use.  No row is late, and no state is kept between batches.
 
-Every batch appends the visits it changed to the change log that the other streamed reports
-use; the report takes each visit's latest row and adds it to every condition recorded at it.
+The report brings visits and conditions together: it adds each visit's costs to every different
+condition recorded at it.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from carelake.functions import id_key
 from carelake.operators import measures as M
 from carelake.operators.cleaning import clean_conditions, clean_encounters
 from carelake.plans.conditions import condition_code, condition_name, sum_by_condition
-from carelake.streaming.reports import arriving_rows, compact_changes, latest_changes, start_change_log
+from carelake.streaming.reports import arriving_rows, compact_changes, start_change_log, summed_changes
 
-STATE_KEYS = ["_visit_key"]
-STATE_VALUES = [*M.PARTIALS, "_conditions"]
+# A row of the log is either a visit's costs or, where _recorded is true, a condition recorded at a visit.
+CHANGE_KEYS = ["_visit_key", "_recorded", "CONDITION_NAME", "CODE"]
 
 
 def start_condition_costs_stream(spark: SparkSession, conditions_dir: str, encounters_dir: str, changes_dir: str,
@@ -33,21 +32,20 @@ def start_condition_costs_stream(spark: SparkSession, conditions_dir: str, encou
     """Read bronze diagnoses and visits that land in two folders; both folders must exist."""
     diagnoses = clean_conditions(arriving_rows(spark, conditions_dir, "conditions", max_files_per_trigger), loaded_at)
     visits = clean_encounters(arriving_rows(spark, encounters_dir, "encounters", max_files_per_trigger), loaded_at)
-    recorded = diagnoses.select(id_key("ENCOUNTER").alias("_visit_key"),
-                                F.struct(condition_name(), condition_code()).alias("_condition"))
-    costs = visits.select(id_key("Id").alias("_visit_key"), F.lit(1).alias("_visit"),
+    recorded = diagnoses.select(id_key("ENCOUNTER").alias("_visit_key"), F.lit(True).alias("_recorded"), condition_name(), condition_code())
+    costs = visits.select(id_key("Id").alias("_visit_key"), F.lit(False).alias("_recorded"),
                           "BASE_ENCOUNTER_COST", "TOTAL_CLAIM_COST", "PAYER_COVERAGE")
-    _, *sums = M.visit_partials()
-    per_visit = costs.unionByName(recorded, allowMissingColumns=True).groupBy(*STATE_KEYS).agg(
-        F.count("_visit").alias("_n"), *sums, F.collect_set("_condition").alias("_conditions"))
-    return start_change_log(per_visit, changes_dir, checkpoint_dir, available_now)
+    return start_change_log(costs.unionByName(recorded, allowMissingColumns=True), CHANGE_KEYS, M.visit_partials(),
+                            changes_dir, checkpoint_dir, available_now)
 
 
 def condition_costs_from_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Costs by condition over every row that has arrived; diagnoses without a visit so far don't count yet."""
-    visits = latest_changes(spark, changes_dir, STATE_KEYS, STATE_VALUES).where("_n > 0")
-    return sum_by_condition(visits.select(F.explode("_conditions").alias("_condition"), *M.PARTIALS).select("_condition.*", *M.PARTIALS))
+    changes = summed_changes(spark, changes_dir, CHANGE_KEYS, list(M.PARTIALS))
+    recorded = changes.where("_recorded").select("_visit_key", "CONDITION_NAME", "CODE")
+    costs = changes.where("not _recorded").select("_visit_key", *M.PARTIALS)
+    return sum_by_condition(recorded.join(costs, "_visit_key"))
 
 
 def compact_condition_costs_changes(spark: SparkSession, changes_dir: str) -> int | None:
-    return compact_changes(spark, changes_dir, STATE_KEYS, STATE_VALUES)
+    return compact_changes(spark, changes_dir, CHANGE_KEYS, list(M.PARTIALS))

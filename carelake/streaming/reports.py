@@ -1,18 +1,17 @@
 """Continuously updated cost and conditions reports.
 
-Rows land as bronze Parquet files.  Each stream cleans the new rows and
-keeps additive partial aggregates in Spark's state store, keyed by the
-report's grouping values and the folded dimension ids (cost report) or
-folded patient id (conditions report).  No watermark is set: rows for any
-past month are accepted and counted.  Every micro-batch appends the keys
-it changed, with their new totals and the batch id, to a change log.  The
-report is read from the change log by taking each key's latest totals,
-joining the small dimension tables and summing by name - so distinct
-patients stay exact across batches, and a replayed batch (same id, same
-totals) changes nothing.
+Rows land as bronze Parquet files.  Each stream cleans the new rows, and
+every micro-batch appends its sums to a change log, with the batch id, per
+grouping values of the report and folded dimension ids (cost report) or
+folded patient id (conditions report).  Rows for any past month are accepted
+and counted.  The report is read from the change log by adding up each key's
+sums, joining the small dimension tables and summing by name - so distinct
+patients stay exact across batches.  A replayed batch repeats its keys under
+the same id, and they count once.  Nothing is kept in a state store, so a
+batch costs what its own rows cost, however many came before.
 
 `compact_changes` bounds what a read scans on a long-running stream: it
-writes each key's latest totals up to the newest batch as a snapshot
+writes each key's totals up to the newest batch as a snapshot
 (`upto=N`); later reads combine the newest snapshot with batches after N
 only.  Each change-log file holds one batch, so Parquet statistics let the
 scan skip the older files.
@@ -22,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,20 +32,18 @@ from carelake.operators.dimensions import attach_dimension
 from carelake.plans.gold import CONDITION_KEYS, COST_KEYS, condition_status
 from carelake.schemas import BRONZE
 
-COST_STATE_KEYS = ["ENCOUNTERCLASS", "ENCOUNTER_MONTH", "_payer_key", "_org_key"]
-CONDITION_STATE_KEYS = ["CONDITION_NAME", "CODE", "CONDITION_STATUS", "_start_year", "_patient_key"]
+COST_CHANGE_KEYS = ["ENCOUNTERCLASS", "ENCOUNTER_MONTH", "_payer_key", "_org_key"]
+CONDITION_CHANGE_KEYS = ["CONDITION_NAME", "CODE", "CONDITION_STATUS", "_start_year", "_patient_key"]
 
 
-def _append_changes(path: str):
+def start_change_log(rows: DataFrame, keys: list[str], sums: list[Column], changes_dir: str, checkpoint_dir: str,
+                     available_now: bool) -> StreamingQuery:
+    """Append each micro-batch's sums per key, with the batch id, to the change log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-    return write
+        added = batch.groupBy(*keys).agg(*sums).withColumn("_batch", F.lit(batch_id).cast("long"))
+        added.write.mode("append").parquet(changes_dir)
 
-
-def start_change_log(aggregated: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    """Append the rows that each micro-batch changed, with the batch id, to the change log."""
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(_append_changes(changes_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -58,12 +55,6 @@ def arriving_rows(spark: SparkSession, landing_dir: str, table: str, max_files_p
     return reader.parquet(landing_dir)
 
 
-def _latest(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's totals from the latest batch that changed it."""
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, "_batch"), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values + ["_batch"]])
-
-
 def _snapshot_dir(changes_dir: str) -> str:
     return changes_dir.rstrip("/") + "_snapshots"
 
@@ -85,27 +76,28 @@ def _current_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     return base.unionByName(changes.filter(F.col("_batch") > upto))
 
 
-def latest_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's newest totals over all that the stream has processed."""
-    return _latest(_current_changes(spark, changes_dir), keys, values)
+def summed_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Each key's totals over all that the stream has processed, and the last batch that changed it."""
+    once = _current_changes(spark, changes_dir).dropDuplicates([*keys, "_batch"])
+    return once.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values], F.max("_batch").alias("_batch"))
 
 
 def compact_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str]) -> int | None:
-    """Write each key's latest totals as a snapshot up to the newest batch; return that batch id."""
-    latest = latest_changes(spark, changes_dir, keys, values)
-    upto = latest.agg(F.max("_batch")).first()[0]
+    """Write each key's totals as a snapshot up to the newest batch; return that batch id."""
+    totals = summed_changes(spark, changes_dir, keys, values)
+    upto = _current_changes(spark, changes_dir).agg(F.max("_batch")).first()[0]
     if upto is not None:
-        (latest.withColumn("_batch", F.lit(upto).cast("long"))
+        (totals.withColumn("_batch", F.lit(upto).cast("long"))
          .write.mode("overwrite").parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}"))
     return upto
 
 
 def compact_costs_changes(spark: SparkSession, changes_dir: str) -> int | None:
-    return compact_changes(spark, changes_dir, COST_STATE_KEYS, list(M.PARTIALS))
+    return compact_changes(spark, changes_dir, COST_CHANGE_KEYS, list(M.PARTIALS))
 
 
 def compact_conditions_changes(spark: SparkSession, changes_dir: str) -> int | None:
-    return compact_changes(spark, changes_dir, CONDITION_STATE_KEYS, ["_n"])
+    return compact_changes(spark, changes_dir, CONDITION_CHANGE_KEYS, ["_n"])
 
 
 # ---------------------------------------------------------------------------- costs
@@ -114,16 +106,15 @@ def start_costs_stream(spark: SparkSession, landing_dir: str, changes_dir: str,
                        loaded_at: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     visits = clean_encounters(arriving_rows(spark, landing_dir, "encounters", max_files_per_trigger), loaded_at)
-    aggregated = (visits.groupBy(F.col("ENCOUNTERCLASS"), month_label(F.col("START")).alias("ENCOUNTER_MONTH"),
-                                 id_key("PAYER").alias("_payer_key"), id_key("ORGANIZATION").alias("_org_key"))
-                  .agg(*M.visit_partials()))
-    return start_change_log(aggregated, changes_dir, checkpoint_dir, available_now)
+    keyed = visits.select("ENCOUNTERCLASS", month_label(F.col("START")).alias("ENCOUNTER_MONTH"), id_key("PAYER").alias("_payer_key"),
+                          id_key("ORGANIZATION").alias("_org_key"), "BASE_ENCOUNTER_COST", "TOTAL_CLAIM_COST", "PAYER_COVERAGE")
+    return start_change_log(keyed, COST_CHANGE_KEYS, M.visit_partials(), changes_dir, checkpoint_dir, available_now)
 
 
 def costs_report_from_changes(spark: SparkSession, changes_dir: str, payers: DataFrame,
                               organizations: DataFrame) -> DataFrame:
     """The cost report over every row the stream has processed (silver payers and organizations)."""
-    partials = latest_changes(spark, changes_dir, COST_STATE_KEYS, list(M.PARTIALS))
+    partials = summed_changes(spark, changes_dir, COST_CHANGE_KEYS, list(M.PARTIALS))
     payer_dim = payers.select(id_key("Id").alias("_payer_key"), F.col("NAME").alias("PAYER_NAME"))
     org_dim = organizations.select(id_key("Id").alias("_org_key"), F.col("NAME").alias("ORGANIZATION_NAME"))
     paired = attach_dimension(attach_dimension(partials, payer_dim, "_payer_key"), org_dim, "_org_key")
@@ -138,16 +129,15 @@ def start_conditions_stream(spark: SparkSession, landing_dir: str, changes_dir:
                             loaded_at: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     diagnoses = clean_conditions(arriving_rows(spark, landing_dir, "conditions", max_files_per_trigger), loaded_at)
-    aggregated = (diagnoses.groupBy(F.col("DESCRIPTION").alias("CONDITION_NAME"), F.rtrim("CODE").alias("CODE"),
-                                    condition_status(F.col("STOP")).alias("CONDITION_STATUS"),
-                                    F.year("START").alias("_start_year"), id_key("PATIENT").alias("_patient_key"))
-                  .agg(F.count(F.lit(1)).alias("_n")))
-    return start_change_log(aggregated, changes_dir, checkpoint_dir, available_now)
+    keyed = diagnoses.select(F.col("DESCRIPTION").alias("CONDITION_NAME"), F.rtrim("CODE").alias("CODE"),
+                             condition_status(F.col("STOP")).alias("CONDITION_STATUS"),
+                             F.year("START").alias("_start_year"), id_key("PATIENT").alias("_patient_key"))
+    return start_change_log(keyed, CONDITION_CHANGE_KEYS, [F.count(F.lit(1)).alias("_n")], changes_dir, checkpoint_dir, available_now)
 
 
 def conditions_report_from_changes(spark: SparkSession, changes_dir: str, patients: DataFrame) -> DataFrame:
     """The conditions report over every row the stream has processed, with exact distinct patients."""
-    counts = latest_changes(spark, changes_dir, CONDITION_STATE_KEYS, ["_n"])
+    counts = summed_changes(spark, changes_dir, CONDITION_CHANGE_KEYS, ["_n"])
     people = patients.select(id_key("Id").alias("_patient_key"), "GENDER", F.year("BIRTHDATE").alias("_birth_year"))
     paired = attach_dimension(counts, people, "_patient_key")
     return (paired.groupBy("CONDITION_NAME", "CODE", "GENDER",

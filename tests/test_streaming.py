@@ -109,6 +109,18 @@ def test_costs_meet_their_conditions_whichever_arrives_first(spark, tables, scra
     assert_same_rows(condition_costs_from_changes(spark, changes), expected)
 
 
+def test_batches_keep_no_state_and_a_replayed_one_counts_once(spark, tables, scratch):
+    bronze, changes = read_bronze(spark, tables("sf0.001")), f"{scratch}/changes"
+    land(bronze.encounters, f"{scratch}/in", 2, 0, 2)
+    stream = start_costs_stream(spark, f"{scratch}/in", changes, f"{scratch}/ck", loaded_at=LOADED_AT, max_files_per_trigger=1)
+    stream.awaitTermination()
+    assert stream.lastProgress["batchId"] > 0 and not stream.lastProgress["stateOperators"]
+    spark.read.parquet(changes).where("_batch = 0").write.mode("append").parquet(changes)
+    silver = clean_all(bronze, LOADED_AT)
+    assert_same_rows(costs_report_from_changes(spark, changes, silver.payers, silver.organizations),
+                     report_costs(silver.encounters, silver.payers, silver.organizations).toPandas())
+
+
 def test_a_half_written_batch_is_replaced_when_the_run_restarts(spark, tables, scratch):
     lines = read_export_lines(spark, tables("sf0.001"))
     landing, bronze, rejects = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/rejects"
