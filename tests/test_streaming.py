@@ -92,8 +92,10 @@ def test_costs_meet_their_conditions_whichever_arrives_first(spark, tables, scra
     folders, changes = {name: f"{scratch}/{name}" for name in ahead}, f"{scratch}/changes"
 
     def run(files):
-        start_condition_costs_stream(spark, folders["conditions"], folders["encounters"], changes, f"{scratch}/ck",
-                                     loaded_at=LOADED_AT, max_files_per_trigger=files).awaitTermination()
+        stream = start_condition_costs_stream(spark, folders["conditions"], folders["encounters"], changes, f"{scratch}/ck",
+                                              loaded_at=LOADED_AT, max_files_per_trigger=files)
+        stream.awaitTermination()
+        assert not (stream.lastProgress or {}).get("stateOperators")  # no visit is held between batches
 
     for name, parts in ahead.items():
         land(bronze[name], folders[name], 4, 0, parts)
