@@ -36,6 +36,16 @@ def visit_partials() -> list[Column]:
     ]
 
 
+def single_visit_partials() -> list[Column]:
+    """The same partial columns of one silver visit row, for logs that are summed later."""
+    base, claim, cover = cents("BASE_ENCOUNTER_COST"), cents("TOTAL_CLAIM_COST"), cents("PAYER_COVERAGE")
+    known = {"_base_n": base, "_claim_n": claim, "_cover_n": cover}
+    both = F.col("TOTAL_CLAIM_COST").isNotNull() & F.col("PAYER_COVERAGE").isNotNull()
+    values = {"_n": F.lit(1).cast("long"), "_base_c": base, "_claim_c": claim, "_cover_c": cover, "_unc_c": claim - cover,
+              "_pair_claim_c": F.when(both, claim), **{n: c.isNotNull().cast("long") for n, c in known.items()}}
+    return [values[name].alias(name) for name in PARTIALS]
+
+
 def merge_partials() -> list[Column]:
     """Re-aggregate partial rows (after dimension joins) into the same partial columns."""
     return [F.sum(c).alias(c) for c in PARTIALS]

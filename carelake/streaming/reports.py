@@ -20,6 +20,7 @@ scan skip the older files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def start_change_log(rows: DataFrame, keys: list[str], sums: list[Column], chang
         added = batch.groupBy(*keys).agg(*sums).withColumn("_batch", F.lit(batch_id).cast("long"))
         added.write.mode("append").parquet(changes_dir)
 
+    return start_batches(rows, write, checkpoint_dir, available_now)
+
+
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Pass each micro-batch and its id to `write`: those that wait now, or one a minute from now on."""
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -55,24 +61,29 @@ def arriving_rows(spark: SparkSession, landing_dir: str, table: str, max_files_p
     return reader.parquet(landing_dir)
 
 
-def _snapshot_dir(changes_dir: str) -> str:
+def snapshot_dir(changes_dir: str) -> str:
     return changes_dir.rstrip("/") + "_snapshots"
 
 
-def _newest_snapshot(spark: SparkSession, changes_dir: str) -> int | None:
-    """Last batch of the newest snapshot whose write finished; a killed write leaves no success marker."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{_snapshot_dir(changes_dir)}/upto=*/_SUCCESS")
+def finished_writes(spark: SparkSession, folders: str) -> list[str]:
+    """Those of the folders matching a pattern whose write finished; a killed write leaves no success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folders}/_SUCCESS")
     found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
-    return max((int(f.getPath().getParent().getName().removeprefix("upto=")) for f in found or []), default=None)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
+def newest_snapshot(spark: SparkSession, changes_dir: str) -> int | None:
+    """Last batch of the newest finished snapshot."""
+    return max((int(f.rpartition("upto=")[2]) for f in finished_writes(spark, f"{snapshot_dir(changes_dir)}/upto=*")), default=None)
 
 
 def _current_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The change log, reduced to the newest snapshot plus the batches written after it."""
     changes = spark.read.parquet(changes_dir)
-    upto = _newest_snapshot(spark, changes_dir)
+    upto = newest_snapshot(spark, changes_dir)
     if upto is None:
         return changes
-    base = spark.read.parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}")
+    base = spark.read.parquet(f"{snapshot_dir(changes_dir)}/upto={upto}")
     return base.unionByName(changes.filter(F.col("_batch") > upto))
 
 
@@ -88,7 +99,7 @@ def compact_changes(spark: SparkSession, changes_dir: str, keys: list[str], valu
     upto = _current_changes(spark, changes_dir).agg(F.max("_batch")).first()[0]
     if upto is not None:
         (totals.withColumn("_batch", F.lit(upto).cast("long"))
-         .write.mode("overwrite").parquet(f"{_snapshot_dir(changes_dir)}/upto={upto}"))
+         .write.mode("overwrite").parquet(f"{snapshot_dir(changes_dir)}/upto={upto}"))
     return upto
 
 

@@ -111,6 +111,27 @@ def test_costs_meet_their_conditions_whichever_arrives_first(spark, tables, scra
     assert_same_rows(condition_costs_from_changes(spark, changes), expected)
 
 
+def test_condition_costs_batches_are_not_shuffled_and_count_once(spark, tables, scratch):
+    bronze, changes = read_bronze(spark, tables("sf0.001")), f"{scratch}/changes"
+    for name in ("conditions", "encounters"):
+        bronze[name].write.parquet(f"{scratch}/{name}")
+    stream = start_condition_costs_stream(spark, f"{scratch}/conditions", f"{scratch}/encounters", changes, f"{scratch}/ck",
+                                          loaded_at=LOADED_AT)
+    stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(str(stream.runId))]
+    assert stages and set(stages) == {1}
+    # Made up for the test: what crashes leave of a batch, one write that finished and one that didn't.
+    rows = spark.read.parquet(f"{changes}/batch=0")
+    rows.write.parquet(f"{changes}/batch=0/write=finished")
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{changes}/batch=0/write=half")
+    silver = clean_all(bronze, LOADED_AT)
+    expected = costs_by_condition(silver.conditions, silver.encounters).toPandas()
+    assert_same_rows(condition_costs_from_changes(spark, changes), expected)
+    assert compact_condition_costs_changes(spark, changes) == 0
+    assert_same_rows(condition_costs_from_changes(spark, changes), expected)
+
+
 def test_batches_keep_no_state_and_a_replayed_one_counts_once(spark, tables, scratch):
     bronze, changes = read_bronze(spark, tables("sf0.001")), f"{scratch}/changes"
     land(bronze.encounters, f"{scratch}/in", 2, 0, 2)
